@@ -10,42 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loghours.functions.text import _WS_CLASS, strip_ws
+from loghours.functions.text import strip_ws
 
 # Accepted date shapes: yyyy-M-d, yyyy/M/d and M/d/yyyy, each optionally followed by
 # one space and H:mm or H:mm:ss. Month, day and hour have one or two digits.
-_TIME = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?"
-_YMD = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})" + _TIME + r"$"
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + r"$"
+_TIME = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
+_YMD = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}" + _TIME + r"$"
+_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + r"$"
 
-# A plain decimal number: optional sign, digits, optional fraction, optional exponent,
-# with white space allowed around it.
-_PLAIN_NUMBER = (
-    r"(?U)^" + _WS_CLASS + r"*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    + _WS_CLASS + r"*$"
-)
-
-
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    part = F.regexp_extract(c, pattern, idx)
-    return F.when(part != "", part.cast("int"))
+# A plain decimal number (after trimming white space): optional sign, digits, optional
+# fraction, optional exponent.
+_PLAIN_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
 
 
 def parse_work_date(c: Column | str) -> Column:
     """Timestamp (without zone) of a date cell, or null when it is not a real calendar date.
 
-    Impossible dates such as 2024-02-30, hours above 23, minutes or seconds above 59,
-    bare numbers and any other text give null.
+    Two anchored patterns decide the shape, one split yields the numbers, and
+    try_make_timestamp_ntz rejects impossible dates such as 2024-02-30. Hours above 23,
+    minutes or seconds above 59, bare numbers and any other text give null.
     """
     c = F.col(c) if isinstance(c, str) else c
     is_ymd = c.rlike(_YMD)
     is_mdy = c.rlike(_MDY)
-    year = F.when(is_ymd, _group(c, _YMD, 1)).when(is_mdy, _group(c, _MDY, 3))
-    month = F.when(is_ymd, _group(c, _YMD, 3)).when(is_mdy, _group(c, _MDY, 1))
-    day = F.when(is_ymd, _group(c, _YMD, 4)).when(is_mdy, _group(c, _MDY, 2))
-    hour = F.coalesce(F.when(is_ymd, _group(c, _YMD, 5)).when(is_mdy, _group(c, _MDY, 4)), F.lit(0))
-    minute = F.coalesce(F.when(is_ymd, _group(c, _YMD, 6)).when(is_mdy, _group(c, _MDY, 5)), F.lit(0))
-    second = F.coalesce(F.when(is_ymd, _group(c, _YMD, 7)).when(is_mdy, _group(c, _MDY, 6)), F.lit(0))
+    parts = F.split(c, "[-/ :]")
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    year = F.when(is_ymd, part(0)).otherwise(part(2))
+    month = F.when(is_ymd, part(1)).otherwise(part(0))
+    day = F.when(is_ymd, part(2)).otherwise(part(1))
+    hour, minute, second = (F.coalesce(part(i), F.lit(0)) for i in (3, 4, 5))
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
     return F.when((is_ymd | is_mdy) & in_range, ts)
@@ -53,8 +49,7 @@ def parse_work_date(c: Column | str) -> Column:
 
 def is_plain_number(c: Column | str) -> Column:
     """True when the cell is a plain decimal number (see module notes); null cells give false."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.rlike(_PLAIN_NUMBER), F.lit(False))
+    return F.coalesce(strip_ws(c).rlike(_PLAIN_NUMBER), F.lit(False))
 
 
 def parse_hours(c: Column | str) -> Column:

@@ -39,10 +39,17 @@ UNKNOWN = "Unknown"
 # Separators between the values of a multi-valued label cell: runs of these characters.
 LABEL_SEPARATORS = r"[/,;\n\r]+"
 
-# White space as Python's str.strip() sees it: Unicode White_Space plus the four
-# information separators U+001C..U+001F. (?U) makes Java's \s Unicode-aware.
+# White space as Python's str.strip() sees it: tab, line feed, vertical tab, form feed,
+# carriage return, the information separators U+001C..U+001F, space, U+0085, no-break
+# space, U+1680, U+2000..U+200A, line and paragraph separators, U+202F, U+205F and the
+# ideographic space U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a Java regular-expression class, for the places a regex is needed.
 _WS_CLASS = r"[\s\x{1c}-\x{1f}]"
-_EDGE_WS = r"(?U)^" + _WS_CLASS + r"+|" + _WS_CLASS + r"+$"
 
 
 def null_markers(c: Column | str) -> Column:
@@ -52,9 +59,11 @@ def null_markers(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove Unicode white space (tab, no-break and ideographic space too) at both ends."""
+    """Remove Unicode white space (tab, no-break and ideographic space too) at both ends.
+
+    btrim with an explicit character set: no regular expression per value."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def clean_note(c: Column | str) -> Column:

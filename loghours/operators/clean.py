@@ -28,8 +28,13 @@ REASON_BAD_DATE = "bad_date"
 
 
 def distinct_sheet_rows(raw: DataFrame) -> DataFrame:
-    """Each (file_id, row_seq) once; a row delivered twice is an identical copy."""
-    return raw.dropDuplicates(SHEET_ROW_KEY)
+    """Each (file_id, row_seq) once.
+
+    Rows with equal (file_id, row_seq) are identical copies, so a distinct over all
+    columns keeps exactly one per key; unlike dropDuplicates on the key, whose first()
+    over text columns needs a sort-based aggregation, it runs as a hash aggregation.
+    """
+    return raw.distinct()
 
 
 def _blank(spec: LogSpec, cell=null_markers) -> Column:
@@ -44,13 +49,9 @@ def reject_reason(spec: LogSpec) -> Column:
     )
 
 
-def clean_rows(raw: DataFrame, spec: LogSpec, months: Sequence[str] | None = None,
-               extra: Sequence[str] = ()) -> DataFrame:
-    """Typed rows of the kept sheet rows, before removing repeated deliveries.
-
-    Filters run before the de-duplicating shuffle: copies of a sheet row are identical,
-    so they are kept or dropped together, and less data is shuffled.
-    """
+def typed_rows(raw: DataFrame, spec: LogSpec, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of the non-blank sheet rows; work_date and month are null when the date
+    is not valid. Repeated deliveries are still present."""
     ts = parse_work_date(null_markers("work_date"))
     labels = [c for c in spec.cells if c not in ("work_date", "hours", "task_details")]
     df = raw.where(~_blank(spec)).select(
@@ -61,11 +62,24 @@ def clean_rows(raw: DataFrame, spec: LogSpec, months: Sequence[str] | None = Non
         *[null_markers(c).alias(c) for c in labels],
         parse_hours(null_markers("hours")).alias("hours"),
         null_markers("task_details").alias("task_details"),
-    ).where(F.col("work_date").isNotNull())
+    )
     df = df.withColumn("month", month_label("work_date"))
+    return df.select("file_id", "row_seq", *extra, *spec.clean_columns[2:])
+
+
+def keep_dated(df: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
+    """Rows with a valid date, in the chosen months (None keeps all; [] keeps none)."""
+    df = df.where(F.col("work_date").isNotNull())
     if months is not None:
         df = df.where(F.col("month").isin(list(months)))
-    return df.select("file_id", "row_seq", *extra, *spec.clean_columns[2:])
+    return df
+
+
+def clean_rows(raw: DataFrame, spec: LogSpec, months: Sequence[str] | None = None,
+               extra: Sequence[str] = ()) -> DataFrame:
+    """The kept sheet rows, typed, before removing repeated deliveries (for streams,
+    where dropping rows early keeps the de-duplication state small)."""
+    return keep_dated(typed_rows(raw, spec, extra), months)
 
 
 def clean_log(raw: DataFrame, spec: LogSpec, months: Sequence[str] | None = None,
@@ -75,8 +89,13 @@ def clean_log(raw: DataFrame, spec: LogSpec, months: Sequence[str] | None = None
     Columns: file_id, row_seq, work_date (timestamp_ntz), month (yyyy-MM), the label
     cells with markers nulled and unsplit, hours (double, 0 when not a plain number) and
     task_details. `months` keeps only those months (an empty list keeps nothing).
+
+    Blank rows are dropped before the de-duplicating shuffle. The date and month filters
+    run after it, on the aggregated value: a filter on the parsed date placed before it
+    is pushed below the projection by the optimizer and evaluates the date parser again
+    per row without shared subexpressions, which measured about twice as slow.
     """
-    return distinct_sheet_rows(clean_rows(raw, spec, months, extra))
+    return keep_dated(typed_rows(raw, spec, extra).dropDuplicates(SHEET_ROW_KEY), months)
 
 
 def rejected_rows(raw: DataFrame, spec: LogSpec) -> DataFrame:
@@ -85,7 +104,7 @@ def rejected_rows(raw: DataFrame, spec: LogSpec) -> DataFrame:
         raw.withColumn("reason", reject_reason(spec))
         .where(F.col("reason").isNotNull())
         .select("file_id", "row_seq", "reason", *spec.cells)
-        .dropDuplicates(SHEET_ROW_KEY)
+        .distinct()
     )
 
 

@@ -19,15 +19,12 @@ def file_quality(raw: DataFrame, files: DataFrame, spec: LogSpec) -> DataFrame:
     Two aggregations: per sheet row (spreads a hot file over many tasks), then per file
     (map-side partial sums, so each task ships one row per file).
     """
+    # Copies of a sheet row are identical, so their flags are too: grouping by the key
+    # and the flags keeps one row per sheet row on the hash-aggregation path.
     per_row = (
         row_quality(raw, spec)
-        .groupBy(*SHEET_ROW_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("reason").alias("reason"),
-            F.first("zero_hours").alias("zero_hours"),
-            F.first("unknown_label").alias("unknown_label"),
-        )
+        .groupBy(*SHEET_ROW_KEY, "reason", "zero_hours", "unknown_label")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     kept = F.col("reason").isNull()
 

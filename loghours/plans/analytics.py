@@ -23,6 +23,7 @@ from loghours.functions import (
     round_hours,
     to6,
 )
+from loghours.operators.clean import distinct_sheet_rows
 from loghours.operators.joins import join_lookup
 from loghours.operators.ranking import rank_by
 from loghours.operators.summarize import plain_task_list as plain_task_list_op
@@ -31,7 +32,8 @@ from loghours.operators.teams import UNASSIGNED
 from loghours.plans.facts import ENGINEER, TESTER, clean_frame, facts_frame, load
 from loghours.sources.tables import Tables
 
-ZERO = F.lit(0).cast(EXACT)
+def _zero() -> Column:
+    return F.lit(0).cast(EXACT)
 
 
 def _exact(c: str = "hours") -> Column:
@@ -58,7 +60,7 @@ def _side_by_side(tables: Tables, keys: Sequence[str], months=None, team: bool =
 
 
 def _log_sum(tag: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("log") == tag, F.col("hours"))), ZERO)
+    return F.coalesce(F.sum(F.when(F.col("log") == tag, F.col("hours"))), _zero())
 
 
 def team_subtotals(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
@@ -225,7 +227,7 @@ def month_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_entries_across_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tester entries whose six cells recur in two or more uploaded files."""
-    rows = load(spark, base_dir).tester.dropDuplicates(["file_id", "row_seq"])
+    rows = distinct_sheet_rows(load(spark, base_dir).tester)
     cells = list(TESTER.cells)
     agg = rows.groupBy(*cells).agg(
         F.countDistinct("file_id").alias("n_files"),
