@@ -116,7 +116,9 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
     note = clean_note("task_details")
     aggs = [
         F.sum("__h").alias("__total"),
-        F.array_sort(
+        # sort_array uses the natural struct order (first-seen key first); array_sort
+        # would compare through an interpreted lambda, slow on a large group's notes.
+        F.sort_array(
             F.collect_list(
                 F.when(note.isNotNull(),
                        F.struct(F.col("__seen").alias("seen"), team_col.alias("team"),
