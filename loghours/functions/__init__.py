@@ -17,6 +17,7 @@ from loghours.functions.parse import is_plain_number, parse_hours, parse_work_da
 from loghours.functions.text import (
     MISSING_MARKERS,
     UNKNOWN,
+    WHITESPACE,
     clean_note,
     fold_label,
     null_markers,
@@ -29,6 +30,7 @@ __all__ = [
     "EXACT",
     "MISSING_MARKERS",
     "UNKNOWN",
+    "WHITESPACE",
     "clean_note",
     "days_in_month",
     "exact_sum",
