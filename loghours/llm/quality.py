@@ -22,18 +22,21 @@ from pyspark.sql import functions as F
 SAMPLE = 20_000
 FEATURES = 1 << 18
 # Features that fewer rated documents have get no weight: they would only be learned by heart.
-LEAST_DOCUMENTS = 5
+LEAST_DOCUMENTS = 10
 # Runs of letters, and runs of marks.
 PIECE = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
 
 def features(text: str | None) -> set[str]:
-    """The distinct letter and mark runs in lower case, and how often one follows itself."""
+    """The distinct letter and mark runs in lower case, the share of those that repeat the one
+    before, and the share of marks other than a full stop or comma."""
     pieces = PIECE.findall((text or "").lower())
     found = set(pieces)
     if pieces:
         repeats = sum(map(str.__eq__, pieces, pieces[1:]))
+        marks = sum(not p[0].isalpha() and (len(p) > 1 or p not in ".,") for p in pieces)
         found.add(f"0repeats {10 * repeats // len(pieces)}")
+        found.add(f"0marks {min(20 * marks // len(pieces), 5)}")
     return found
 
 
@@ -48,8 +51,8 @@ class OrdinalModel:
         self.weights, self.thresholds = weights, thresholds
 
     @classmethod
-    def fit(cls, places: list[np.ndarray], grades: np.ndarray, levels: int = 3, rounds: int = 150,
-            rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
+    def fit(cls, places: list[np.ndarray], grades: np.ndarray, levels: int = 3, rounds: int = 100,
+            rate: float = 0.1, decay: float = 3e-4) -> OrdinalModel:
         """Maximum likelihood with a small penalty on weights, by Adam on all rows at once."""
         share = np.cumsum(np.bincount(grades, minlength=levels) + 1)[:-1] / (len(grades) + levels)
         thresholds = np.log(share / (1 - share))
