@@ -86,9 +86,10 @@ def exact_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     for more in whole[1:]:
         identity = identity.unionByName(more)
     named = store(spark, rows.drop("blocks").join(identity, "row_id"), "text_names")
-    groups = named.groupBy("level", "name").agg(
+    # Stored, so that the join can split the rows of a text that very many documents have.
+    groups = store(spark, named.groupBy("level", "name").agg(
         F.max(F.struct("doc_id", (-F.col("row_id")).alias("back"))).alias("keep"),
-        F.count(F.lit(1)).alias("group_size"))
+        F.count(F.lit(1)).alias("group_size")), "text_groups")
     return named.join(groups, ["level", "name"]).select(
         "row_id", "doc_id", "text_sha256", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row_id") == -F.col("keep.back")).alias("kept"))
