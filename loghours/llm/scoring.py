@@ -56,19 +56,19 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         seq = Sequence(table)
         learn = np.repeat(~table["held_out"].to_numpy().astype(bool), seq.length)
         rows = []
-        counted = [(keys, np.bincount(at, learn, len(keys)).astype(np.uint32))
+        counted = [(keys, np.bincount(at, learn, len(keys)))
                    for keys, at in ((seq.tokens, seq.token), (seq.pairs, seq.pair))]
         cuts = [by_bucket(keys, chunks) for keys, _ in counted]
         chunk = table["chunk"][0].as_py()
         for b in range(chunks):
             own = [(k[c[b]:c[b + 1]], n[c[b]:c[b + 1]]) for (k, n), c in zip(counted, cuts, strict=True)]
             rows.append((chunk, b, np.concatenate([k for k, _ in own]).tobytes(),
-                         np.concatenate([n for _, n in own]).tobytes(), None))
+                         _packed(np.concatenate([n for _, n in own]).astype(np.int64)), None))
         return _message(rows)
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-        counts = np.concatenate([np.frombuffer(n.as_py(), np.uint32) for n in table["counts"]])
+        counts = np.concatenate([_unpacked(n, len(k)) for n, k in zip(table["counts"], keys, strict=True)])
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, counts, len(every)).astype(np.int64)
         single = every & np.uint64(1) == 0
@@ -76,7 +76,7 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         sums = [int(totals[single].sum()), int((totals[single] > 0).sum()),
                 int(totals[~single].sum()), int((totals[~single] == 1).sum())]
         back = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])
-        return _message([(c, b, None, n.tobytes(), sums) for c, b, n in zip(
+        return _message([(c, b, None, _packed(n), sums) for c, b, n in zip(
             table["chunk"].to_pylist(), table["bucket"].to_pylist(), back, strict=True)])
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -85,8 +85,8 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         token_counts, pair_counts = np.empty(len(seq.tokens)), np.empty(len(seq.pairs))
         cuts = by_bucket(seq.tokens, chunks), by_bucket(seq.pairs, chunks)
         for b, packed in zip(answers["bucket"].to_pylist(), answers["counts"], strict=True):
-            counts = np.frombuffer(packed.as_py(), np.int64)
             split = cuts[0][b + 1] - cuts[0][b]
+            counts = _unpacked(packed, split + cuts[1][b + 1] - cuts[1][b])
             token_counts[cuts[0][b]:cuts[0][b + 1]] = counts[:split]
             pair_counts[cuts[1][b]:cuts[1][b + 1]] = counts[split:]
 
@@ -112,6 +112,15 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts are mostly small and pack well, which hashed keys do not."""
+    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.BinaryScalar, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data.as_py(), 8 * n, "zstd", asbytes=True), np.int64)
+
+
 def _message(rows: list[tuple]) -> pa.Table:
     types = {"chunk": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "sums": pa.list_(pa.int64())}
     columns = zip(*rows, strict=True) if rows else [[]] * len(types)

@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import regex
@@ -28,12 +28,18 @@ from tokenizers import Tokenizer
 VOCABULARY = "byte_bpe_50k.json"
 # How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# White space whose tokens depend on more than one word.
-ENTANGLED = re.compile(r"\s\s|\A\s|\s\Z")
+SPACES = re.compile(r"\s\s")
 # Marks that always start a new token after a letter (an apostrophe may not).
 MARKS = ".,;:!?%*&#$|"
 # Words that a process remembers; further ones are worked out each time.
 REMEMBERED = 400_000
+# Letters at the beginning of words whose prefixes are remembered for other words.
+SHARED = 7
+
+
+def entangled(text: str) -> bool:
+    """Whether the text has white space whose tokens depend on more than one word."""
+    return text[:1].isspace() or text[-1:].isspace() or SPACES.search(text) is not None
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -63,7 +69,7 @@ class TokenIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if not text or ENTANGLED.search(text) or any(s in text for s in self.special):
+        if not text or entangled(text) or any(s in text for s in self.special):
             return self._whole(text)
         lines = []
         for line in text.split("\n"):
@@ -72,6 +78,22 @@ class TokenIds(dict):
         return self.line_end.join(lines)
 
 
+class WordTotals(dict):
+    """The tokens of whole words, from the counts of their prefixes."""
+
+    def __init__(self, prefixes: PrefixCounts):
+        super().__init__({"": 0})
+        self.prefixes = prefixes
+
+    def __missing__(self, word: str) -> int:
+        core = word.rstrip(MARKS)
+        split = core != word and core[-1:].isalpha()
+        n = self[core] + self[word[len(core):]] if split else self.prefixes[word][-1]
+        if len(self) < 3 * REMEMBERED:
+            self[word] = n
+        return n
+
+
 class PrefixCounts(dict):
     """Token counts of all prefixes; the dict holds words' counts, one per prefix length."""
 
@@ -91,29 +113,40 @@ class PrefixCounts(dict):
         hidden = [b for b in range(256) if b not in shown]
         self.letters = [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
         self.stays: dict[tuple[str, str], bool] = {}
-        self.totals: dict[str, int] = {}
+        self.totals = WordTotals(self)
+        #: What is known about the first letters of words, which many words share.
+        self.heads: dict[str, tuple[list[str], list[int], int]] = {}
 
     def _stays(self, left: str, right: str) -> bool:
         """Whether `left` and `right`, side by side, are encoded as just these tokens."""
-        known = self.stays.get((left, right))
-        if known is None:
-            known = self.merges.encode(left + right).tokens == ([left, right] if left else [right])
-            if len(self.stays) < 4 * REMEMBERED:
-                self.stays[left, right] = known
-        return known
+        stays = self.merges.encode(left + right).tokens == ([left, right] if left else [right])
+        if len(self.stays) < REMEMBERED:
+            self.stays[left, right] = stays
+        return stays
 
     def _merged(self, word: str) -> list[int]:
         """Counts at each character's end of a word that the split pattern leaves whole."""
         data = word.encode("utf-8", "surrogatepass")
         text = "".join(map(self.letters.__getitem__, data))
-        last, counts = [""], [0]
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+        head = text[:SHARED]
+        last, counts, begin = self.heads.get(head) or ([""], [0], 0)
+        last, counts = last.copy(), counts.copy()
+        vocabulary, known = self.vocabulary, self.stays
+        for end in range(len(last), len(text) + 1):
+            if end == SHARED + 1 and len(self.heads) < REMEMBERED // 4:
+                self.heads[head] = last.copy(), counts.copy(), begin
+            # Exactly one start is right; mostly the last token grows or a short one begins.
+            for start in chain((begin,), range(end - 1, max(0, end - self.longest) - 1, -1)):
                 token = text[start:end]
-                if token in self.vocabulary and self._stays(last[start], token):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+                if token in vocabulary:
+                    stays = known.get((last[start], token))
+                    if stays or stays is None and self._stays(last[start], token):
+                        last.append(token)
+                        counts.append(counts[start] + 1)
+                        begin = start
+                        break
+        if len(data) == len(word):
+            return counts[1:]
         return [counts[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]
 
     def __missing__(self, word: str) -> list[int]:
@@ -127,42 +160,37 @@ class PrefixCounts(dict):
                 own = self._merged(piece)
             counts += [before + n for n in own]
             before = counts[-1]
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED // 4:
             self[word] = counts
         return counts
 
-    def _total(self, word: str) -> int:
-        n = self.totals.get(word)
-        if n is None:
-            core = word.rstrip(MARKS)
-            split = core != word and core[-1:].isalpha()
-            n = self._total(core) + self._total(word[len(core):]) if split else self[word][-1]
-            if len(self.totals) < REMEMBERED:
-                self.totals[word] = n
-        return n
-
-    def _stretches(self, text: str) -> list[str]:
-        """The text cut where tokens never span: before each space that follows a word."""
-        if ENTANGLED.search(text):
-            return SPLIT.findall(text)
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        """Words with the space before them, and line ends."""
         out = []
         for line in text.split("\n"):
             first, *rest = line.split(" ")
             out += [first, *[" " + w for w in rest], "\n"]
         return out[:-1]
 
+    def _stretches(self, text: str) -> list[str]:
+        """The text cut at places that no token spans."""
+        return SPLIT.findall(text) if entangled(text) else self._words(text)
+
     def totals_of(self, text: str) -> list[tuple[str, int]]:
         """(stretch, tokens) in order; a special token inside the text is a stretch of one."""
         if not any(s in text for s in self.special):
-            return [(w, self._total(w)) for w in self._stretches(text) if w]
+            return [(w, self.totals[w]) for w in self._stretches(text) if w]
         out, at = [], 0
         for m in self.specials.finditer(text):
-            out += [(w, self._total(w)) for w in self._stretches(text[at:m.start()]) if w] + [(m[0], 1)]
+            out += [(w, self.totals[w]) for w in self._stretches(text[at:m.start()]) if w] + [(m[0], 1)]
             at = m.end()
-        return out + [(w, self._total(w)) for w in self._stretches(text[at:]) if w]
+        return out + [(w, self.totals[w]) for w in self._stretches(text[at:]) if w]
 
     def count(self, text: str) -> int:
-        return sum(n for _, n in self.totals_of(text))
+        if entangled(text) or any(s in text for s in self.special):
+            return sum(n for _, n in self.totals_of(text))
+        return sum(map(self.totals.__getitem__, self._words(text)))
 
     def prefixes(self, text: str) -> list[int]:
         """Tokens of text[:1], text[:2], ..., text, each as if it were encoded alone."""
