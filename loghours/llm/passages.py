@@ -30,6 +30,8 @@ GROUP = 3
 # the result.
 COMMON_SHARE = 0.01
 LOOKED_AT = 2_000
+# A chunk's strings hold its text about three times, so chunks are smaller than elsewhere.
+CHUNK_BYTES = 3_000_000
 NONE = np.uint64(2**64 - 1)
 NO_ID = np.iinfo(np.int64).min
 
@@ -128,14 +130,15 @@ def _first_ids(words: np.ndarray, string: np.ndarray, ids: np.ndarray, width: in
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WINDOW, chunks: int | None = None,
-                             common: np.ndarray | None = None) -> DataFrame:
-    """For every row: doc_id, n_words, n_removed, kept_sha256 and kept_text, the words outside
-    all windows that also occur in a document with a smaller id, one space between them.
+                             common: np.ndarray | None = None, with_text: bool = True) -> DataFrame:
+    """For every row: doc_id, n_words, n_removed, kept_sha256 and kept_text (null if not asked
+    for), the words outside all windows that also occur in a document with a smaller id, one
+    space between them.
 
     Windows are judged on the texts as they come in. A null text has no words; a null id is
     smaller than all others; rows that repeat an id do not count against each other.
     """
-    chunks = chunks or chunk_count(docs)
+    chunks = chunks or chunk_count(docs, CHUNK_BYTES)
     common = common_groups(docs) if common is None else common
 
     def ask(table: pa.Table) -> pa.Table:
@@ -188,7 +191,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW, chunks: int |
             own = keep[a:b]
             kept = b" ".join(text.split() if own.all() else compress(text.split(), own.tolist()))
             out.append((None if s.ids[i] == NO_ID else int(s.ids[i]), int(b - a), int((~own).sum()),
-                        hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
+                        hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace") if with_text else None))
         types = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_sha256": pa.string(), "kept_text": pa.string()}
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types.values(), strict=True)], names=list(types))
 

@@ -47,7 +47,7 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
-    return passages.remove_repeated_passages(documents(spark, folder)).drop("kept_text")
+    return passages.remove_repeated_passages(documents(spark, folder), with_text=False).drop("kept_text")
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
