@@ -72,6 +72,7 @@ class Strings:
         bare = key == NONE
         if bare.any():
             key[bare] = _rolled(words.hash, width, 0xD6E8FEB86659FD93)[self.window[bare]]
+        key = scatter(key)  # minimisers are small numbers; buckets are equal ranges
         doc = words.doc[self.window]
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
