@@ -15,12 +15,12 @@ from loghours.functions.text import strip_ws
 # Accepted date shapes: yyyy-M-d, yyyy/M/d and M/d/yyyy, each optionally followed by
 # one space and H:mm or H:mm:ss. Month, day and hour have one or two digits.
 _TIME = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
-_YMD = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}" + _TIME + r"$"
-_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + r"$"
+_YMD = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}" + _TIME + r"\z"
+_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + r"\z"
 
 # A plain decimal number (after trimming white space): optional sign, digits, optional
 # fraction, optional exponent.
-_PLAIN_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+_PLAIN_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 def parse_work_date(c: Column | str) -> Column:

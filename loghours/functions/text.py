@@ -94,6 +94,7 @@ def yields_unknown(c: Column | str) -> Column:
 def fold_label(c: Column | str) -> Column:
     """A label with full Unicode case folding and every inner white-space run made one space."""
     c = F.col(c) if isinstance(c, str) else c
-    # Upper then lower case mirrors full case folding for the scripts in use (e.g. 'ß' -> 'ss').
-    folded = F.lower(F.upper(c))
+    # Full case folding for the scripts in use: a sharp s becomes two letters, and a sigma has a
+    # form of its own at the end of a word. (Spark drops an upper() inside a lower().)
+    folded = F.translate(F.replace(F.lower(c), F.lit("ß"), F.lit("ss")), "ς", "σ")
     return F.regexp_replace(strip_ws(folded), r"(?U)" + _WS_CLASS + r"+", " ")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loghours.session import shared_dir
+
 
 def star_edges(token_lists: DataFrame, column: str = "tokens") -> DataFrame:
     """Edges (src, dst) from each token list's tokens to its smallest token."""
@@ -55,6 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     nodes: one column `node`; edges: `src`, `dst`, in one direction or both. Nodes of
     edges must be among the nodes; null nodes get a null root.
     """
+    shared_dir(nodes.sparkSession)  # checkpoints need a folder
     edges = (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))

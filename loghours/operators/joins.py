@@ -1,28 +1,14 @@
-"""Joins against lookup tables whose size is checked before they are broadcast.
+"""Joins against lookup tables.
 
-A lookup side is broadcast only after counting it, and only when it has at most
-`max_rows` rows; beyond that the join shuffles both sides and adaptive execution
-splits skewed keys. The count reads a narrow projection and stops after max_rows + 1.
+Spark picks the way by the measured size in bytes: a side below its broadcast threshold is
+sent to every executor, a larger one is shuffled and adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup side that is shipped to every executor. The lookups here are narrow
-# (a key and one or two small columns), so a million rows stays well under 100 MB.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `small` has at most max_rows rows (checked with a bounded count)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup only when it is small."""
-    if fits_broadcast(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a table to a lookup table that has each key once, so that no row is repeated."""
     return big.join(small, on, how)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loghours.operators.joins import BROADCAST_MAX_ROWS, join_lookup
+from loghours.operators.joins import join_lookup
 
 CSO = "CSO"
 GCHIP = "Gchip"
@@ -30,12 +30,10 @@ def team_lookup(roster: DataFrame) -> DataFrame:
     )
 
 
-def assign_team(facts: DataFrame, roster: DataFrame, requestor: str = "requestor",
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def assign_team(facts: DataFrame, roster: DataFrame, requestor: str = "requestor") -> DataFrame:
     """Add `team` for each row's requestor token; the row count never changes."""
     lookup = team_lookup(roster).withColumnRenamed("requestor", "__requestor")
-    joined = join_lookup(facts, lookup, F.col(requestor) == F.col("__requestor"), "left",
-                         max_broadcast_rows)
+    joined = join_lookup(facts, lookup, F.col(requestor) == F.col("__requestor"), "left")
     return joined.withColumn("team", F.coalesce(F.col("__team"), F.lit(UNASSIGNED))).drop(
         "__team", "__requestor"
     )

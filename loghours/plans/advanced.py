@@ -103,8 +103,8 @@ def entry_hours_anomalies(spark: SparkSession, base_dir: str, threshold: float =
 
     For each context (machine token, requestor token, task note) the history gives a
     median and a median absolute deviation (MAD). An entry's robust z-score in a context
-    is 0.6745 * |hours - median| / MAD; contexts with fewer than `min_support` entries or
-    no spread are skipped. An entry is flagged when its largest score exceeds `threshold`.
+    is 0.6745 * |hours - median| / MAD; the MAD counts as a quarter hour at least, and
+    contexts with fewer than `min_support` entries are skipped. An entry is flagged when its largest score exceeds `threshold`.
     Output: file_id, row_seq, month, tester, requestor, task_details, hours, expected_hours,
     score, context.
     """
@@ -126,7 +126,8 @@ def entry_hours_anomalies(spark: SparkSession, base_dir: str, threshold: float =
         med = med.where(F.col("support") >= min_support)
         dev = join_lookup(df, med, "key", "inner").withColumn("dev", F.abs(F.col("hours") - F.col("median")))
         mad = dev.groupBy("key").agg(F.percentile_approx("dev", 0.5, QUANTILE_ACCURACY).alias("mad"))
-        stats = med.join(mad, "key").where(F.col("mad") > 0)
+        # Where most entries are equal the deviation is 0; a quarter hour is the smallest step.
+        stats = med.join(mad, "key").withColumn("mad", F.greatest("mad", F.lit(0.25)))
         s = join_lookup(df, stats, "key", "inner").select(
             "file_id", "row_seq",
             (F.lit(0.6745) * F.abs(F.col("hours") - F.col("median")) / F.col("mad")).alias("score"),

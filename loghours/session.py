@@ -41,7 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Reads `spark.checkpoint.dir` from the session. When it is unset and the session is
-    local, a new folder is made for this session and set as its checkpoint folder.
+    local, a new folder is made for this session, and its checkpoints go there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -54,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="loghours-")
-    spark.conf.set("spark.checkpoint.dir", local)
     _ensure_checkpoint(spark, local)
     return local
 

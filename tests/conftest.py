@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 
 import pytest
 
@@ -18,12 +17,11 @@ from loghours.sources.tables import (
 
 @pytest.fixture(scope="session")
 def spark():
-    from loghours.session import build_session
+    from loghours.session import build_session, shared_dir
 
     s = build_session("local[4]", 8, app_name="loghours-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loghours-test-"))
+    shared_dir(s)
     yield s
     s.stop()
 
