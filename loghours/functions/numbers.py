@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Fixed-point type for summing hour shares: 14 decimals keep a third exact far past
-# the 6 decimals that comparisons use; 18 integer digits leave room at any scale.
-EXACT = "decimal(32,14)"
+# the 6 decimals that comparisons use; 24 integer digits leave room for any real total and
+# for absurd cells such as 1e20.
+EXACT = "decimal(38,14)"
 
 
 def exact_sum(c: Column | str) -> Column:

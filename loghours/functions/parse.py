@@ -18,9 +18,9 @@ _TIME = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
 _YMD = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}" + _TIME + r"\z"
 _MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + r"\z"
 
-# A plain decimal number (after trimming white space): optional sign, digits, optional
-# fraction, optional exponent.
-_PLAIN_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+# A plain decimal number (after trimming white space): optional sign, digits with an
+# optional decimal point anywhere among them ('5.' and '.5' too), optional exponent.
+_PLAIN_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def parse_work_date(c: Column | str) -> Column:

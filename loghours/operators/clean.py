@@ -52,17 +52,19 @@ def reject_reason(spec: LogSpec) -> Column:
 def typed_rows(raw: DataFrame, spec: LogSpec, extra: Sequence[str] = ()) -> DataFrame:
     """Typed rows of the non-blank sheet rows; work_date and month are null when the date
     is not valid. Repeated deliveries are still present."""
-    ts = parse_work_date(null_markers("work_date"))
     labels = [c for c in spec.cells if c not in ("work_date", "hours", "task_details")]
     df = raw.where(~_blank(spec)).select(
         "file_id",
         "row_seq",
         *extra,
-        ts.alias("work_date"),
+        parse_work_date(null_markers("work_date")).alias("__parsed"),
         *[null_markers(c).alias(c) for c in labels],
         parse_hours(null_markers("hours")).alias("hours"),
         null_markers("task_details").alias("task_details"),
     )
+    # Filters on a generated column stay above the generator, so each date is parsed once. A
+    # filter on the parser's own column would move below it and parse every date again.
+    df = df.withColumn("work_date", F.explode_outer(F.array("__parsed")))
     df = df.withColumn("month", month_label("work_date"))
     return df.select("file_id", "row_seq", *extra, *spec.clean_columns[2:])
 
@@ -90,12 +92,10 @@ def clean_log(raw: DataFrame, spec: LogSpec, months: Sequence[str] | None = None
     cells with markers nulled and unsplit, hours (double, 0 when not a plain number) and
     task_details. `months` keeps only those months (an empty list keeps nothing).
 
-    Blank rows are dropped before the de-duplicating shuffle. The date and month filters
-    run after it, on the aggregated value: a filter on the parsed date placed before it
-    is pushed below the projection by the optimizer and evaluates the date parser again
-    per row without shared subexpressions, which measured about twice as slow.
+    Everything is filtered before the one shuffle, which removes repeated deliveries by their
+    key, so that columns a query does not use are neither read nor shuffled.
     """
-    return keep_dated(typed_rows(raw, spec, extra).dropDuplicates(SHEET_ROW_KEY), months)
+    return clean_rows(raw, spec, months, extra).dropDuplicates(SHEET_ROW_KEY)
 
 
 def rejected_rows(raw: DataFrame, spec: LogSpec) -> DataFrame:

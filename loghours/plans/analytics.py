@@ -19,6 +19,7 @@ from loghours.functions import (
     days_in_month,
     fold_label,
     month_label,
+    month_start,
     months_between_labels,
     round_hours,
     to6,
@@ -30,8 +31,10 @@ from loghours.operators.summarize import plain_task_list as plain_task_list_op
 from loghours.operators.summarize import team_subtotals as team_subtotals_op
 from loghours.operators.teams import UNASSIGNED
 from loghours.plans.facts import ENGINEER, TESTER, clean_frame, facts_frame, load
+from loghours.plans.store import store
 from loghours.sources.tables import Tables
 
+
 def _zero() -> Column:
     return F.lit(0).cast(EXACT)
 
@@ -236,3 +239,32 @@ def repeated_entries_across_files(spark: SparkSession, base_dir: str) -> DataFra
     )
     return agg.where(F.col("n_files") >= 2).select(
         *cells, F.col("n_files").cast("bigint"), F.col("n_rows").cast("bigint"), "file_ids")
+
+
+def late_entry_share_by_month(spark: SparkSession, base_dir: str, min_lag: int = 2) -> DataFrame:
+    """What share of each month's tester hours arrived min_lag or more months late, and the
+    greatest lag seen, which tells how long a month stays open."""
+    rows = _arrivals(load(spark, base_dir)).withColumn("lag", months_between_labels("month", "arrival_month"))
+    agg = rows.groupBy("month").agg(
+        F.sum(_exact()).alias("s"), F.coalesce(F.sum(F.when(F.col("lag") >= min_lag, _exact())), _zero()).alias("late"),
+        F.max("lag").alias("last_lag_months"))
+    share = F.when(F.col("s") != 0, F.col("late").cast("double") / F.col("s").cast("double"))
+    return agg.select("month", _h(F.col("s")).alias("hours"), _h(F.col("late")).alias("late_hours"),
+                      share.alias("late_share"), "last_lag_months").orderBy("month")
+
+
+def tester_idle_days(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
+    """The days of every month on which each machine logged no hours, also for machines
+    without any entry in that month."""
+    facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], months=months, team=False)
+    days = facts.groupBy("tester", "month", F.to_date("work_date").alias("day")).agg(F.sum(_exact()).alias("s"))
+    busy = days.groupBy("tester", "month").agg(F.collect_list(F.when(to6(F.col("s")) > 0, F.col("day"))).alias("busy"))
+    busy = store(spark, busy, "busy_days")
+    # Every machine with every month is what the result lists.
+    testers = busy.where(F.col("tester") != UNKNOWN).select("tester").distinct()
+    grid = testers.join(busy.select("month").distinct(), how="cross")
+    first = month_start("month")
+    idle = F.array_except(F.sequence(first, F.last_day(first)), F.coalesce("busy", F.array().cast("array<date>")))
+    return grid.join(busy, ["tester", "month"], "left").select(
+        "month", "tester", days_in_month("month").alias("days"), idle.alias("idle_dates")).select(
+        "month", "tester", "days", F.size("idle_dates").alias("idle_days"), "idle_dates").orderBy("month", "tester")

@@ -21,7 +21,7 @@ _DATE_SHAPES = (
     (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})" + _TIME + "$", 1, 2, 3, 4),
     (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$", 3, 1, 2, 4),
 )
-_NUMBER = "^" + _WS + r"*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?" + _WS + "*$"
+_NUMBER = "^" + _WS + r"*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?" + _WS + "*$"
 _NL = "chr(10)"
 _SEP = "chr(10) || chr(10) || repeat('-', 40) || chr(10) || chr(10)"
 

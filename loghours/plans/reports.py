@@ -154,20 +154,16 @@ def kpi_summary(spark: SparkSession, base_dir: str, months=None, tester_count: i
                 utilization: float = kpi_ops.DEFAULT_UTILIZATION) -> DataFrame:
     """One-row KPI summary for the chosen months."""
     tables = load(spark, base_dir)
-    tc, ec = clean_frame(tables, TESTER), clean_frame(tables, ENGINEER)
-    domain = kpi_ops.month_domain(tc, ec)
-    facts = facts_frame(tables, TESTER, dims=["tester"], months=months, team=False)
-    return kpi_ops.kpi_summary(domain, tc, ec, facts, months, tester_count, utilization)
+    return kpi_ops.kpi_summary(clean_frame(tables, TESTER, months), clean_frame(tables, ENGINEER, months),
+                               tester_count, utilization)
 
 
 def kpi_by_month(spark: SparkSession, base_dir: str, tester_count: int = 10,
                  utilization: float = kpi_ops.DEFAULT_UTILIZATION) -> DataFrame:
     """The KPI summary of every single month, for a trend against the target."""
     tables = load(spark, base_dir)
-    tc, ec = clean_frame(tables, TESTER), clean_frame(tables, ENGINEER)
-    domain = kpi_ops.month_domain(tc, ec)
-    facts = facts_frame(tables, TESTER, dims=["tester"], team=False)
-    return kpi_ops.kpi_by_month(domain, tc, ec, facts, tester_count, utilization).orderBy("month")
+    return kpi_ops.kpi_by_month(clean_frame(tables, TESTER), clean_frame(tables, ENGINEER),
+                                tester_count, utilization).orderBy("month")
 
 
 def monthly_utilization(spark: SparkSession, base_dir: str, tester_count: int = 10,

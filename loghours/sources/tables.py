@@ -122,6 +122,11 @@ def read_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(TEAM_ROSTER_SCHEMA).parquet(table_path(base_dir, "team_roster"))
 
 
+def read_inbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded workbooks still to be read: file_id, path, modified_at, content."""
+    return spark.read.parquet(table_path(base_dir, "workbook_inbox"))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The landed tables of one folder, read lazily."""

@@ -1,16 +1,13 @@
 """Reading uploaded .xlsx workbooks on the executors.
 
-Spark has no Excel source, so workbooks are read with the `binaryFile` source (one row
-per file, listed and split across tasks by Spark) and decoded with `mapInArrow`: each
-task unzips its files and parses the sheet XML with the standard library. A workbook
-cannot be split, so parallelism comes from the number of files; rows leave the Python
-worker in Arrow batches.
-
-Cells come out as text, as landed: shared and inline strings, numbers (whole numbers
-without a decimal point), booleans, cached values of formula cells, and date-styled
-numbers as 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss' (1900 and 1904 date systems). Error
-cells and empty cells are null. A file that cannot be opened, or lacks the sheet,
-gives one row with `error` set and no cells.
+Spark has no Excel source, so workbooks come as rows with their bytes (a table, or the
+`binaryFile` source) and are decoded with `mapInArrow`. A workbook cannot be split, so
+parallelism comes from the number of files. Each is opened once for all wanted sheets.
+
+Cells come out as text: strings, numbers (whole ones without a decimal point), booleans,
+stored values of formulas, the text of error cells, and date-formatted numbers as
+'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss' (1900 and 1904 date systems). Empty cells are null.
+A sheet counts only as a whole: one that breaks off gives a problem and no rows.
 """
 
 from __future__ import annotations
@@ -25,9 +22,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from loghours.sources.tables import LogSpec
+from loghours.sources.tables import LOGS, LogSpec
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -38,14 +35,8 @@ _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
-CELLS_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("sheet", T.StringType()),
-    T.StructField("row_seq", T.LongType()),
-    T.StructField("column", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
+# Every cell that either log has.
+CELLS = tuple(dict.fromkeys(c for spec in LOGS.values() for c in spec.cells))
 
 
 def _unescape(s: str) -> str:
@@ -60,7 +51,9 @@ def _col_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Text of a string item: its own, or that of its formatted runs; phonetic hints are left out."""
+    own = node.findall("m:t", _NS) + node.findall("m:r/m:t", _NS)
+    return "".join(t.text or "" for t in own)
 
 
 def _is_date_format(code: str) -> bool:
@@ -99,9 +92,10 @@ class _Workbook:
 
     def _number(self, raw: str, style: int) -> str:
         x = float(raw)
-        if style in self.date_styles:
-            stamp = self.epoch + dt.timedelta(days=x)
-            stamp = stamp.replace(microsecond=0) + dt.timedelta(seconds=round(stamp.microsecond / 1e6))
+        # The 1900 system counts a 29 February 1900; days before it are one number lower.
+        days = x + 1 if x < 60 and self.epoch.year == 1899 else x
+        if style in self.date_styles and 0 <= days < 2_900_000:
+            stamp = self.epoch + dt.timedelta(seconds=round(days * 86400))
             return stamp.strftime("%Y-%m-%d") if stamp.time() == dt.time() else stamp.strftime("%Y-%m-%d %H:%M:%S")
         if x.is_integer() and abs(x) < 1e15:
             return str(int(x))
@@ -109,10 +103,11 @@ class _Workbook:
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
         """(sheet row number, {column number: text}) for every row with a value."""
-        root = ET.fromstring(self.zip.read(self.sheets[sheet]))
-        data = root.find("m:sheetData", _NS)
-        for n, row in enumerate(data.findall("m:row", _NS) if data is not None else [], start=1):
-            r = int(row.get("r", n))
+        row_tag, n = f"{{{_NS['m']}}}row", 0
+        for _, row in ET.iterparse(self.zip.open(self.sheets[sheet])):
+            if row.tag != row_tag:
+                continue
+            n = int(row.get("r", n + 1))
             cells = {}
             for col, c in enumerate(row.findall("m:c", _NS), start=1):
                 ref = c.get("r")
@@ -131,76 +126,109 @@ class _Workbook:
                 elif kind == "b":
                     value = "TRUE" if v.text == "1" else "FALSE"
                 elif kind == "e":
-                    value = None
+                    value = v.text
                 else:
                     value = self._number(v.text, int(c.get("s", "0")))
                 if value is not None:
                     cells[idx] = value
+            row.clear()
             if cells:
-                yield r, cells
-
+                yield n, cells
+
+
+def _sheet(wb: _Workbook, sheet: str, header_row: int) -> tuple[dict[str, int], list[tuple[int, dict[int, str]]]]:
+    """(header name -> column number, rows below the header) of a whole sheet."""
+    header, rows = {}, []
+    for r, cells in wb.rows(sheet):
+        if r == header_row:
+            for idx in sorted(cells, reverse=True):
+                header[cells[idx]] = idx  # of two columns with one name, the first counts
+        elif r > header_row:
+            rows.append((r, cells))
+    return header, rows
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["file_id", "log", "row_seq", *CELLS, "problem"]
+    schema = pa.schema([(n, pa.int64() if n in ("file_id", "row_seq") else pa.string()) for n in names])
+
+    def problem(file_id: int, log: str | None, text: str) -> dict:
+        return {"file_id": file_id, "log": log, "problem": text}
+
+    def of_sheet(file_id: int, wb: _Workbook, spec: LogSpec) -> Iterator[dict]:
+        if spec.sheet not in wb.sheets:
+            yield problem(file_id, spec.name, "missing sheet")
+            return
+        try:
+            header, rows = _sheet(wb, spec.sheet, spec.header_row)
+        except Exception as e:  # whatever a damaged sheet makes of the decoder, others go on
+            yield problem(file_id, spec.name, f"broken sheet: {type(e).__name__}")
+            return
+        columns = dict(zip(spec.cells, spec.columns, strict=True))
+        for name in columns.values():
+            if name not in header:
+                yield problem(file_id, spec.name, f"missing column: {name}")
+        places = {cell: header[name] for cell, name in columns.items() if name in header}
+        for r, cells in rows:
+            yield {"file_id": file_id, "log": spec.name, "row_seq": r,
+                   **{cell: cells.get(idx) for cell, idx in places.items()}}
 
-def _decode(batches: Iterator[pa.RecordBatch], sheet: str, header_row: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = {k: [] for k in CELLS_SCHEMA.fieldNames()}
-
-        def emit(path, row, column, value, error):
-            for k, v in zip(CELLS_SCHEMA.fieldNames(), (path, sheet, row, column, value, error)):
-                out[k].append(v)
-
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"].to_pylist(), strict=True):
             try:
                 wb = _Workbook(content)
-            except Exception as e:
-                emit(path, None, None, None, f"unreadable: {type(e).__name__}")
+            except Exception as e:  # not a workbook, or cut off
+                yield pa.RecordBatch.from_pylist([problem(file_id, None, f"unreadable: {type(e).__name__}")], schema)
                 continue
-            if sheet not in wb.sheets:
-                emit(path, None, None, None, "missing sheet")
-                continue
-            header = {}
-            for r, cells in wb.rows(sheet):
-                if r < header_row:
-                    continue
-                if r == header_row:
-                    header = cells
-                    continue
-                for idx, value in cells.items():
-                    if idx in header:
-                        emit(path, r, header[idx], value, None)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("path", pa.string()), ("sheet", pa.string()), ("row_seq", pa.int64()),
-            ("column", pa.string()), ("value", pa.string()), ("error", pa.string())]))
+            for spec in LOGS.values():
+                yield pa.RecordBatch.from_pylist(list(of_sheet(file_id, wb, spec)), schema)
 
 
 def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.[xX][lL][sS][xX]") -> DataFrame:
-    """One row per workbook file under `folder` (recursively): path, modificationTime, length, content."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", "true").load(folder))
+    """One row per workbook file under `folder` (recursively): file_id, path, modified_at, content.
+
+    The id is a hash of path and landing time, so that a file keeps it from run to run."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select(F.xxhash64("path", "modificationTime").alias("file_id"), "path",
+                        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
 
 
-def sheet_cells(files: DataFrame, sheet: str, header_row: int) -> DataFrame:
-    """Long table of a named sheet's text cells: (path, sheet, row_seq, column, value, error).
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """The rows of both logs in workbooks (file_id, content), and what is wrong with them.
 
-    header_row is the 1-based sheet row holding the column names (banner rows above it are
-    skipped); `column` is the header text above the cell.
+    Columns: file_id, log ('tester' or 'engineer'), row_seq (sheet row), the cells of both
+    logs (null where a log or sheet lacks one) and problem. A row with a problem holds no
+    cells; its log is null when the whole file cannot be read.
     """
-    return files.select("path", "content").mapInArrow(
-        lambda it: _decode(it, sheet, header_row), CELLS_SCHEMA)
+    cells = ", ".join(f"{c} string" for c in CELLS)
+    return files.select("file_id", "content").mapInArrow(
+        _decode, f"file_id bigint, log string, row_seq bigint, {cells}, problem string")
+
+
+def log_rows(decoded: DataFrame, spec: LogSpec) -> DataFrame:
+    """The raw rows of one log among decoded workbooks."""
+    rows = decoded.where((F.col("log") == spec.name) & F.col("problem").isNull())
+    return rows.select("file_id", "row_seq", *spec.cells)
 
 
-def raw_log(files: DataFrame, spec: LogSpec) -> tuple[DataFrame, DataFrame]:
-    """(rows, problems) of one log read from workbooks.
+def sheet_table(workbook: DataFrame, sheet: str, banner_rows: int = 0) -> DataFrame:
+    """A named sheet of one workbook (a row with `content`) as a table of text cells.
 
-    rows: path, row_seq and the six sheet cells (null where the file lacks the column),
-    one row per sheet row with a value. problems: path and error of files that could not
-    feed this log.
+    The row below the banner rows names the columns; row_seq is the sheet row. Of columns with
+    equal names the first counts. A workbook that lacks the sheet or cannot be read raises.
     """
-    from pyspark.sql import functions as F
-
-    cells = sheet_cells(files, spec.sheet, spec.header_row)
-    good = cells.where(F.col("error").isNull() & F.col("column").isin(list(spec.columns)))
-    rows = good.groupBy("path", "row_seq").agg(
-        *[F.max(F.when(F.col("column") == name, F.col("value"))).alias(cell)
-          for name, cell in zip(spec.columns, spec.cells)])
-    problems = cells.where(F.col("error").isNotNull()).select("path", "error")
-    return rows, problems
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"].to_pylist():
+                header, rows = _sheet(_Workbook(content), sheet, banner_rows + 1)
+                every = [(banner_rows + 1, {i: name for name, i in header.items()}), *rows]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([r for r, _ in every], pa.int64()),
+                    pa.array([list(cells.items()) for _, cells in every], pa.map_(pa.int32(), pa.string()))],
+                    names=["row_seq", "cells"])
+
+    rows = workbook.select("content").mapInArrow(decode, "row_seq bigint, cells map<int,string>")
+    header = rows.where(F.col("row_seq") == banner_rows + 1).first()["cells"]
+    return rows.where(F.col("row_seq") > banner_rows + 1).select(
+        "row_seq", *[F.try_element_at("cells", F.lit(i)).alias(name) for i, name in sorted(header.items())])

@@ -243,6 +243,4 @@ def read_kpi_summary(spark: SparkSession, sink_dir: str, tester_count: int = 10,
     parts = UpsertSink(sink_dir, ["log", "month", "tester"]).read(spark, schema)
     tester = parts.where(F.col("log") == "t").select("month", "tester", F.col("s").alias("hours"))
     engineer = parts.where(F.col("log") == "e").select("month", F.col("s").alias("hours"))
-    domain = parts.select("month").distinct()
-    return kpi_ops.kpi_summary(domain, tester.select("month", "hours"), engineer, tester, None,
-                               tester_count, utilization)
+    return kpi_ops.kpi_summary(tester, engineer, tester_count, utilization)
