@@ -16,6 +16,7 @@ from loghours.functions import (
     zero_if_null,
 )
 from loghours.plans.facts import ENGINEER, TESTER, clean_frame, load
+from loghours.plans.store import store
 from loghours.sources.tables import Tables
 
 # A note that begins like 'Lot W1234-05': the lot, then the wafer.
@@ -72,6 +73,7 @@ def task_kinds(spark: SparkSession, base_dir: str, min_share: float = 0.005) ->
     wordings = _both_logs(load(spark, base_dir)).groupBy(F.nullif(wording, F.lit("")).alias("wording")).agg(
         *[zero_if_null(exact_sum(c)).alias(c) for c in ("tester_hours", "engineer_hours")],
         F.count(F.lit(1)).alias("entries"))
+    wordings = store(spark, wordings, "task_wordings")
     noted = wordings.where(F.col("wording").isNotNull())
     total = noted.agg(F.sum("entries")).first()[0] or 0
     # At most 1 / min_share wordings can have that share, however large the logs are.
