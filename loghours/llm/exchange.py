@@ -4,13 +4,16 @@ Documents are dealt into chunks of about equal size. Each chunk asks one packed
 per bucket, each bucket answers all chunks, and each chunk gets the answers back beside its
 documents. So what is common to the corpus is worked out once per bucket, nothing has to
 fit on one machine, and a chunk sends each thing it contains once, however often it has it.
+A chunk asks only the buckets that it has something for, so messages never outnumber the
+things they carry, however many chunks and buckets there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,24 +28,28 @@ def chunk_count(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> int:
 
 def ask_corpus(docs: DataFrame, chunks: int, message: str,
                ask: Callable[[pa.Table], pa.Table], answer: Callable[[pa.Table], pa.Table],
-               finish: Callable[[pa.Table, pa.Table], pa.Table], result: str) -> DataFrame:
+               finish: Callable[[pa.Table, pa.Table], pa.Table], result: str, totals: Column | None = None) -> DataFrame:
     """Questions and answers have the columns chunk int, bucket int, and those of `message`.
 
     ask: a chunk's documents to its questions; answer: a bucket's questions to its answers;
     finish: a chunk's documents and answers to rows of `result`. A chunk's documents may come
-    in another order the second time.
+    in another order the second time. `totals`, an aggregate over all answers, comes with each
+    answer as one more column.
     """
     where: Column = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
     dealt = docs.withColumn("chunk", where)
     schema = f"chunk int, bucket int, {message}"
     questions = dealt.groupBy("chunk").applyInArrow(ask, schema)
     answers = questions.groupBy("bucket").applyInArrow(answer, schema)
+    if totals is not None:
+        answers = answers.withColumn("totals", answers.agg(totals).scalar())
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(finish, result)
 
 
-def by_bucket(keys, buckets: int):
-    """Where in the sorted 64-bit `keys` each bucket begins, and the end."""
-    import numpy as np
-
-    bounds = [((b << 64) + buckets - 1) // buckets for b in range(buckets)]
-    return [*np.searchsorted(keys, np.array(bounds, np.uint64)).tolist(), len(keys)]
+def bucket_runs(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """(bucket, begin, end) for each stretch of the sorted 64-bit `keys` that one bucket gets.
+    Buckets are equal ranges of numbers; those without keys are left out."""
+    bucket = (keys >> np.uint64(33)) * np.uint64(buckets) >> np.uint64(31)
+    edges = np.flatnonzero(np.diff(bucket)) + 1
+    begins = [0, *edges.tolist()] if len(keys) else []
+    return zip(bucket[begins].tolist(), begins, [*begins[1:], len(keys)], strict=True) if begins else iter(())

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loghours.llm.exchange import ask_corpus, by_bucket, chunk_count
+from loghours.llm.exchange import ask_corpus, bucket_runs, chunk_count
 from loghours.llm.words import Words, scatter
 
 WINDOW = 13
@@ -144,13 +144,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW, chunks: int |
 
     def ask(table: pa.Table) -> pa.Table:
         s = Strings(table, common, width)
-        cuts, chunk, rows = by_bucket(s.key[s.by_key], chunks), table["chunk"][0].as_py(), []
-        for b in range(chunks):
-            own = s.by_key[cuts[b]:cuts[b + 1]]
-            if len(own):
-                body = b" ".join([s.distinct[i] for i in own.tolist()])
-                rows.append((chunk, b, pa.compress(body, "zstd", asbytes=True), len(body),
-                             s.count[own].astype(np.int32).tobytes(), s.first[own].tobytes()))
+        chunk, rows = table["chunk"][0].as_py(), []
+        for b, i, j in bucket_runs(s.key[s.by_key], chunks):
+            own = s.by_key[i:j]
+            body = b" ".join([s.distinct[k] for k in own.tolist()])
+            rows.append((chunk, b, pa.compress(body, "zstd", asbytes=True), len(body),
+                         s.count[own].astype(np.int32).tobytes(), s.first[own].tobytes()))
         return _message(rows)
 
     def answer(table: pa.Table) -> pa.Table:
@@ -173,12 +172,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW, chunks: int |
         s = Strings(table, common, width)
         begin = np.cumsum([0, *s.count])
         first = np.repeat(s.first, s.count)
-        cuts = by_bucket(s.key[s.by_key], chunks)
-        for b, packed in zip(answers["bucket"].to_pylist(), answers["ids"], strict=True):
-            own = s.by_key[cuts[b]:cuts[b + 1]]
+        less = dict(zip(answers["bucket"].to_pylist(), answers["ids"], strict=True))
+        for b, i, j in bucket_runs(s.key[s.by_key], chunks):
+            own = s.by_key[i:j]
             n = s.count[own]
             at = np.repeat(begin[own] - np.cumsum([0, *n[:-1]]), n) + np.arange(n.sum())
-            first[at] = (first[at].view(np.uint64) - np.frombuffer(packed.as_py(), np.uint64)).view(np.int64)
+            first[at] = (first[at].view(np.uint64) - np.frombuffer(less[b].as_py(), np.uint64)).view(np.int64)
         place = np.repeat(begin[s.string] - s.run, s.length) + np.arange(len(s.window))
         repeated = s.window[first[place] < s.ids[s.words.doc[s.window]]]
         cover = np.zeros(len(s.words.hash) + 1, np.int64)

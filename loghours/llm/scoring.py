@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loghours.llm.exchange import ask_corpus, by_bucket, chunk_count
+from loghours.llm.exchange import ask_corpus, bucket_runs, chunk_count
 from loghours.llm.words import Words, scatter
 
 END = np.uint64(0x5EED_0E0F_7E87_0001)
@@ -37,9 +37,11 @@ class Sequence:
         before = np.concatenate([[END], tokens[:-1]])
         # The lowest bit tells tokens from bigrams.
         one = np.uint64(1)
-        self.tokens, self.token = np.unique(tokens & ~one, return_inverse=True)
-        self.pairs, self.pair = np.unique(scatter(before * np.uint64(0xD6E8FEB86659FD93) + tokens) | one, return_inverse=True)
-        self.before = np.concatenate([[np.searchsorted(self.tokens, END & ~one)], self.token[:-1]])
+        pairs = scatter(before * np.uint64(0xD6E8FEB86659FD93) + tokens) | one
+        #: The distinct tokens and bigrams, and where among them each place's own are.
+        self.keys, at = np.unique(np.concatenate([tokens & ~one, pairs]), return_inverse=True)
+        self.token, self.pair = np.split(at, 2)
+        self.before = np.concatenate([[np.searchsorted(self.keys, END & ~one)], self.token[:-1]])
         self.length = np.diff([*self.first, len(tokens)])
 
 
@@ -55,16 +57,10 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
     def ask(table: pa.Table) -> pa.Table:
         seq = Sequence(table)
         learn = np.repeat(~table["held_out"].to_numpy().astype(bool), seq.length)
-        rows = []
-        counted = [(keys, np.bincount(at, learn, len(keys)))
-                   for keys, at in ((seq.tokens, seq.token), (seq.pairs, seq.pair))]
-        cuts = [by_bucket(keys, chunks) for keys, _ in counted]
+        counts = (np.bincount(seq.token, learn, len(seq.keys)) + np.bincount(seq.pair, learn, len(seq.keys))).astype(np.int64)
         chunk = table["chunk"][0].as_py()
-        for b in range(chunks):
-            own = [(k[c[b]:c[b + 1]], n[c[b]:c[b + 1]]) for (k, n), c in zip(counted, cuts, strict=True)]
-            rows.append((chunk, b, np.concatenate([k for k, _ in own]).tobytes(),
-                         _packed(np.concatenate([n for _, n in own]).astype(np.int64)), None))
-        return _message(rows)
+        return _message([(chunk, b, seq.keys[i:j].tobytes(), _packed(counts[i:j]), None)
+                         for b, i, j in bucket_runs(seq.keys, chunks)])
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
@@ -76,40 +72,35 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         sums = [int(totals[single].sum()), int((totals[single] > 0).sum()),
                 int(totals[~single].sum()), int((totals[~single] == 1).sum())]
         back = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])
-        return _message([(c, b, None, _packed(n), sums) for c, b, n in zip(
-            table["chunk"].to_pylist(), table["bucket"].to_pylist(), back, strict=True)])
+        return _message([(c, b, None, _packed(n), None if i else sums) for i, (c, b, n) in enumerate(zip(
+            table["chunk"].to_pylist(), table["bucket"].to_pylist(), back, strict=True))])
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         seq = Sequence(table)
-        all_tokens, distinct, all_pairs, once = np.sum(answers["sums"].to_pylist(), axis=0)
-        token_counts, pair_counts = np.empty(len(seq.tokens)), np.empty(len(seq.pairs))
-        cuts = by_bucket(seq.tokens, chunks), by_bucket(seq.pairs, chunks)
-        for b, packed in zip(answers["bucket"].to_pylist(), answers["counts"], strict=True):
-            split = cuts[0][b + 1] - cuts[0][b]
-            counts = _unpacked(packed, split + cuts[1][b + 1] - cuts[1][b])
-            token_counts[cuts[0][b]:cuts[0][b + 1]] = counts[:split]
-            pair_counts[cuts[1][b]:cuts[1][b + 1]] = counts[split:]
-
-        root = (token_counts + 0.5) / (all_tokens + 0.5 * (distinct + 1))
+        all_tokens, distinct, all_pairs, once = answers["totals"][0].as_py()
+        packed = dict(zip(answers["bucket"].to_pylist(), answers["counts"], strict=True))
+        counts = np.concatenate([_unpacked(packed[b], j - i) for b, i, j in bucket_runs(seq.keys, chunks)])
+
+        root = (counts[seq.token] + 0.5) / (all_tokens + 0.5 * (distinct + 1))
         failure = min(max(once / max(all_pairs, 1), 0.01), 0.99)
-        at_root, followed, state = root[seq.token], pair_counts[seq.pair], token_counts[seq.before]
-        known = state > 0
-        by_arc = (1 - failure) * followed / np.maximum(state, 1) + failure * at_root
-        weight = np.log10(np.where(known, by_arc, at_root))
+        followed, state = counts[seq.pair], counts[seq.before]
+        by_arc = (1 - failure) * followed / np.maximum(state, 1) + failure * root
+        weight = np.log10(np.where(state > 0, by_arc, root))
 
         def per_text(x: np.ndarray) -> np.ndarray:
             return np.add.reduceat(x, seq.first)
 
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": seq.length.astype(np.int64),
-            "n_known": per_text((token_counts[seq.token] > 0).astype(np.int64)),
+            "n_known": per_text((counts[seq.token] > 0).astype(np.int64)),
             "train_tokens": np.full(len(table), all_tokens, np.int64),
-            "base_score": per_text(np.log10(at_root)), "score": per_text(weight)})
+            "base_score": per_text(np.log10(root)), "score": per_text(weight)})
 
     return ask_corpus(
         docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")), chunks,
         "keys binary, counts binary, sums array<bigint>", ask, answer, finish,
-        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
+        totals=F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(4)]))
 
 
 def _packed(counts: np.ndarray) -> bytes:
