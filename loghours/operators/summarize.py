@@ -1,13 +1,13 @@
 """Grouped hour reports: exact sums, a per-team breakdown text and first-seen task lists.
 
-The whole report is two aggregations and no join:
+The whole report is two or three aggregations and no join:
 
 1. group by (keys, team, raw note): the exact hour sum and the first sighting of that
    note, i.e. the least (modified_at, file_id, row_seq). Repeated notes collapse here,
    map-side first, so a hot key ships one row per distinct note and not one per fact.
-2. group by keys: total and per-team sums, plus the notes of each group sorted by first
-   sighting, from which the breakdown and the task text are built with built-in
-   expressions.
+2. group by (keys, team): the sum, and the team's notes in order of first sighting as one
+   text. So the notes of a hot group are sorted and joined by one task per team.
+3. group by keys: the total, the sums per team and the teams' texts side by side.
 
 Notes are distinct before trimming and printed trimmed, so two notes that differ only by
 a trailing space print twice. A group's task text necessarily holds all its distinct notes.
@@ -75,20 +75,6 @@ def _bullets(notes: Column) -> Column:
     return F.array_join(F.transform(notes, lambda x: F.concat(F.lit(BULLET), x["note"])), "\n")
 
 
-def _sections(notes: Column, w: Wording) -> Column:
-    def of_team(team: str):
-        return lambda x: x["team"] == F.lit(team)
-
-    parts = []
-    for team in TEAM_ORDER:
-        mine = F.filter(notes, of_team(team))
-        parts.append(
-            F.when(F.size(mine) > 0,
-                   F.concat(F.lit(w.header.format(team=team) + "\n"), _bullets(mine)))
-        )
-    return F.concat_ws(SECTION_SEPARATOR, *parts)
-
-
 def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool = True,
                     sectioned: bool = True, locale: str = "en", order: str = "hours",
                     hours_name: str = "hours") -> DataFrame:
@@ -107,34 +93,34 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
     w = wording(locale)
     by_team = sectioned or breakdown
     inner_keys = keys + (["team"] if by_team and "team" not in keys else []) + ["task_details"]
-    team_col = F.col("team") if by_team else F.lit(None).cast("string")
 
     level1 = facts.groupBy(*inner_keys).agg(
         F.sum(F.col("hours").cast(EXACT)).alias("__h"),
         F.min("seen").alias("__seen"),
     )
     note = clean_note("task_details")
-    aggs = [
-        F.sum("__h").alias("__total"),
-        # sort_array uses the natural struct order (first-seen key first); array_sort
-        # would compare through an interpreted lambda, slow on a large group's notes.
-        F.sort_array(
-            F.collect_list(
-                F.when(note.isNotNull(),
-                       F.struct(F.col("__seen").alias("seen"), team_col.alias("team"),
-                                note.alias("note")))
-            )
-        ).alias("__notes"),
-    ]
-    if breakdown:
-        aggs += [
-            F.sum(F.when(F.col("team") == t, F.col("__h"))).alias(f"__part{i}")
-            for i, (t, _) in enumerate(BREAKDOWN_LINES)
-        ]
-    level2 = level1.groupBy(*keys).agg(*aggs)
-
-    notes = F.col("__notes")
-    text = _sections(notes, w) if sectioned else _bullets(notes)
+    # sort_array uses the natural struct order (first-seen key first); array_sort would
+    # compare through an interpreted lambda, slow on a large group's notes.
+    notes = F.sort_array(F.collect_list(
+        F.when(note.isNotNull(), F.struct(F.col("__seen").alias("seen"), note.alias("note")))))
+    part_keys = [*keys, "team"] if sectioned and "team" not in keys else keys
+    parts = level1.groupBy(*part_keys).agg(
+        F.sum("__h").alias("__h"), notes.alias("__notes"),
+        *[F.sum(F.when(F.col("team") == t, F.col("__h"))).alias(f"__part{i}")
+          for i, (t, _) in enumerate(BREAKDOWN_LINES) if breakdown])
+    text = F.nullif(_bullets(F.col("__notes")), F.lit(""))
+    if sectioned:
+        header = F.concat(F.lit(w.header.split("{team}")[0]), F.col("team"), F.lit(w.header.split("{team}")[1] + "\n"))
+        text = F.concat(header, text)
+    parts = parts.withColumn("__text", text).drop("__notes")
+    if part_keys == keys:
+        groups = parts.withColumnRenamed("__h", "__total")
+    else:
+        sections = [F.max(F.when(F.col("team") == t, F.col("__text"))) for t in TEAM_ORDER]
+        groups = parts.groupBy(*keys).agg(
+            F.sum("__h").alias("__total"), F.concat_ws(SECTION_SEPARATOR, *sections).alias("__text"),
+            *[F.sum(f"__part{i}").alias(f"__part{i}") for i in range(len(BREAKDOWN_LINES)) if breakdown])
+
     out = [*keys, round_hours(F.col("__total")).cast("double").alias(hours_name)]
     if breakdown:
         lines = [F.concat(F.lit(w.total + ": "), hours_text(F.col("__total")), F.lit(" hrs"))]
@@ -142,8 +128,8 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
             part = F.col(f"__part{i}")
             lines.append(F.when(to6(part) > 0, F.concat(F.lit(prefix), hours_text(part), F.lit(" hrs"))))
         out.append(F.concat_ws("\n", *lines).alias("breakdown"))
-    out.append(F.coalesce(F.nullif(text, F.lit("")), F.lit(w.no_details)).alias("task_details"))
-    report = level2.select(*out)
+    out.append(F.coalesce(F.nullif("__text", F.lit("")), F.lit(w.no_details)).alias("task_details"))
+    report = groups.select(*out)
     return order_report(report, keys, order, hours_name)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loghours.functions import EXACT, UNKNOWN, clean_note, month_start, round_hours, split_labels
+from loghours.functions import EXACT, UNKNOWN, clean_note, days_in_month, month_start, round_hours, split_labels
 from loghours.operators.graph import component_sizes, connected_components, star_edges
 from loghours.operators.joins import join_lookup
+from loghours.operators.kpi import DEFAULT_UTILIZATION
 from loghours.operators.versions import latest_versions, merge_uploads
 from loghours.plans.facts import TESTER, clean_frame, facts_frame, load
 from loghours.plans.store import store
@@ -59,88 +60,97 @@ def tester_share_groups(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.col("size").alias("group_size")).orderBy("tester")
 
 
-def tester_hours_forecast(spark: SparkSession, base_dir: str, horizon: int = 3,
-                          min_history: int = 3) -> DataFrame:
-    """Forecast each machine's monthly tester hours for the next `horizon` months.
+# A month counts half as much in the forecast as one this many months later.
+HALF_LIFE = 6
+# Pull of a trend towards none, in squared months: a short history barely moves it.
+TREND_DAMPING = 12.0
+
 
-    A least-squares linear trend over the machine's monthly sums (months with no hours
-    count as 0 between its first and last month), floored at 0 because a machine cannot
-    run negative hours. Machines with fewer than `min_history` months get their mean.
-    Output: tester, month, forecast_hours, history_months, method.
+def tester_hours_forecast(spark: SparkSession, base_dir: str, horizon: int = 3,
+                          utilization: float = DEFAULT_UTILIZATION) -> DataFrame:
+    """Forecast each machine's monthly tester hours for the `horizon` months after the log's
+    last one, beside the machine's capacity target.
+
+    A damped straight line through the machine's monthly sums, recent months weighing more.
+    Months without hours count as 0 from the machine's first month to the last of the whole
+    log, so a retired machine goes to 0. A forecast is never below 0.
+    Output: tester, month, forecast_hours, target_hours, history_months.
     """
-    facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], team=False)
-    monthly = facts.groupBy("tester", "month").agg(F.sum(F.col("hours").cast(EXACT)).alias("s"))
-    idx = (F.year(month_start("month")) * 12 + F.month(month_start("month")) - 1)
-    monthly = monthly.withColumn("t", idx)
-    span = monthly.groupBy("tester").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
-    # The last month of the whole history, one number, anchors every machine's horizon.
-    last = monthly.agg(F.max("t").alias("tl")).first()["tl"]
-    if last is None:
-        last = 0
-    # Fill empty months with 0 inside each machine's own span (bounded by its month range).
-    grid = span.select("tester", F.explode(F.sequence("t0", "t1")).alias("t"))
-    series = grid.join(monthly.select("tester", "t", "s"), ["tester", "t"], "left").select(
-        "tester", "t", F.coalesce(F.col("s").cast("double"), F.lit(0.0)).alias("y"))
-    fit = series.groupBy("tester").agg(
-        F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept"),
-        F.avg("y").alias("mean"), F.count(F.lit(1)).alias("n"))
-    future = fit.select("*", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("t"))
-    trend = F.col("intercept") + F.col("slope") * F.col("t")
-    use_trend = (F.col("n") >= min_history) & F.col("slope").isNotNull()
-    value = F.when(use_trend, trend).otherwise(F.col("mean"))
-    month = F.date_format(F.make_date((F.col("t") / 12).cast("int"), (F.col("t") % 12 + 1).cast("int"),
-                                      F.lit(1)), "yyyy-MM")
-    return future.select(
-        "tester", month.alias("month"), F.greatest(value, F.lit(0.0)).alias("forecast_hours"),
-        F.col("n").cast("bigint").alias("history_months"),
-        F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("mean")).alias("method"),
-    ).orderBy("tester", "month")
-
-
-def entry_hours_anomalies(spark: SparkSession, base_dir: str, threshold: float = 3.5,
-                          min_support: int = 20) -> DataFrame:
-    """Entries whose hours are far from what their machine, requestor and task usually log.
-
-    For each context (machine token, requestor token, task note) the history gives a
-    median and a median absolute deviation (MAD). An entry's robust z-score in a context
-    is 0.6745 * |hours - median| / MAD; the MAD counts as a quarter hour at least, and
-    contexts with fewer than `min_support` entries are skipped. An entry is flagged when its largest score exceeds `threshold`.
+    facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], team=False).where(F.col("tester") != UNKNOWN)
+    number = F.year(month_start("month")) * 12 + F.month(month_start("month")) - 1
+    monthly = facts.groupBy("tester", "month").agg(F.sum(F.col("hours").cast(EXACT)).cast("double").alias("y"))
+    monthly = monthly.select("tester", number.alias("t"), "y")
+    monthly = monthly.withColumn("last", monthly.agg(F.max("t")).scalar()).withColumn("x", F.col("t") - F.col("last"))
+
+    def weight(x: Column) -> Column:
+        return F.pow(F.lit(2.0), x / HALF_LIFE)
+
+    sums = monthly.groupBy("tester", "last").agg(
+        F.min("x").alias("x0"), F.sum(weight(F.col("x")) * F.col("y")).alias("wy"),
+        F.sum(weight(F.col("x")) * F.col("x") * F.col("y")).alias("wxy"))
+    # Empty months add to these sums as well, so they run over all months since the first.
+    span = F.sequence("x0", F.lit(0))
+
+    def over_span(value) -> Column:
+        return F.aggregate(span, F.lit(0.0), lambda total, x: total + weight(x) * value(x))
+
+    sums = sums.select("*", over_span(lambda x: F.lit(1.0)).alias("w"), over_span(lambda x: x).alias("wx"),
+                       over_span(lambda x: x * x).alias("wxx"))
+    slope = (F.col("wxy") - F.col("wx") * F.col("wy") / F.col("w")) / (
+        F.col("wxx") - F.col("wx") * F.col("wx") / F.col("w") + TREND_DAMPING)
+    ahead = sums.select("*", slope.alias("slope"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"))
+    value = F.col("wy") / F.col("w") + F.col("slope") * (F.col("ahead") - F.col("wx") / F.col("w"))
+    t = F.col("last") + F.col("ahead")
+    month = F.date_format(F.make_date(F.floor(t / 12).cast("int"), (t % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM")
+    return ahead.select("tester", month.alias("month"), F.greatest(value, F.lit(0.0)).alias("forecast_hours"),
+                        (1 - F.col("x0")).cast("bigint").alias("history_months")).select(
+        "tester", "month", "forecast_hours", (days_in_month("month") * 24 * utilization).alias("target_hours"),
+        "history_months").orderBy("tester", "month")
+
+
+# The log as a whole counts as this many entries in what is usual for one machine, requestor or task.
+PRIOR_ENTRIES = 10
+# The smallest spread of hours: they are logged in quarters.
+LEAST_SPREAD = 0.25
+
+
+def entry_hours_anomalies(spark: SparkSession, base_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Entries whose hours are far from what their machine, requestor or task usually logs.
+
+    For each of these contexts the history gives a median and a spread, the distance between
+    the quartiles in standard deviations. Both are averaged with those of the whole log,
+    which decides where a context has few entries. The score is the distance from the median
+    in spreads; entries whose largest score exceeds `threshold` are listed.
     Output: file_id, row_seq, month, tester, requestor, task_details, hours, expected_hours,
     score, context.
     """
-    tables = load(spark, base_dir)
-    entries = clean_frame(tables, TESTER).withColumn("note", clean_note("task_details"))
-    contexts = {
-        "tester": entries.select("file_id", "row_seq", "hours",
-                                 F.explode(split_labels("tester")).alias("key")),
-        "requestor": entries.select("file_id", "row_seq", "hours",
-                                    F.explode(split_labels("requestor")).alias("key")),
-        "task": entries.where(F.col("note").isNotNull()).select("file_id", "row_seq", "hours",
-                                                                F.col("note").alias("key")),
-    }
-    scored = None
-    for name, df in contexts.items():
-        df = df.where(F.col("key") != UNKNOWN) if name != "task" else df
-        med = df.groupBy("key").agg(F.percentile_approx("hours", 0.5, QUANTILE_ACCURACY).alias("median"),
-                                    F.count(F.lit(1)).alias("support"))
-        med = med.where(F.col("support") >= min_support)
-        dev = join_lookup(df, med, "key", "inner").withColumn("dev", F.abs(F.col("hours") - F.col("median")))
-        mad = dev.groupBy("key").agg(F.percentile_approx("dev", 0.5, QUANTILE_ACCURACY).alias("mad"))
-        # Where most entries are equal the deviation is 0; a quarter hour is the smallest step.
-        stats = med.join(mad, "key").withColumn("mad", F.greatest("mad", F.lit(0.25)))
-        s = join_lookup(df, stats, "key", "inner").select(
-            "file_id", "row_seq",
-            (F.lit(0.6745) * F.abs(F.col("hours") - F.col("median")) / F.col("mad")).alias("score"),
-            F.col("median").alias("expected_hours"), F.lit(name).alias("context"))
-        scored = s if scored is None else scored.unionByName(s)
-    best = scored.groupBy("file_id", "row_seq").agg(
-        F.max_by(F.struct("score", "expected_hours", "context"), "score").alias("b"))
-    flagged = best.where(F.col("b.score") > threshold)
+    entries = store(spark, clean_frame(load(spark, base_dir), TESTER), "entries_to_judge")
+
+    def tokens(column: str) -> Column:
+        known = F.filter(F.array_distinct(split_labels(column)), lambda x: x != UNKNOWN)
+        return F.transform(known, lambda x: F.struct(F.lit(column).alias("context"), x.alias("key")))
+
+    # Notes can be kilobytes long, so their digests are grouped and joined.
+    task = F.array(F.struct(F.lit("task").alias("context"), F.coalesce(F.md5(clean_note("task_details")), F.lit("")).alias("key")))
+    seen = entries.select("file_id", "row_seq", "hours", F.explode(
+        F.concat(tokens("tester"), tokens("requestor"), task)).alias("c")).select("file_id", "row_seq", "hours", "c.*")
+
+    quartiles = F.percentile_approx("hours", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    usual = seen.groupBy("context", "key").agg(quartiles.alias("q"), F.count(F.lit(1)).alias("n")).withColumn(
+        "all", entries.agg(quartiles).scalar())
+
+    def blended(value) -> Column:
+        return (F.col("n") * value(F.col("q")) + PRIOR_ENTRIES * value(F.col("all"))) / (F.col("n") + PRIOR_ENTRIES)
+
+    usual = usual.select("context", "key", blended(lambda q: q[1]).alias("expected_hours"),
+                         F.greatest(blended(lambda q: (q[2] - q[0]) / 1.349), F.lit(LEAST_SPREAD)).alias("spread"))
+    score = F.abs(F.col("hours") - F.col("expected_hours")) / F.col("spread")
+    flagged = join_lookup(seen, usual, ["context", "key"], "inner").withColumn("score", score).where(
+        F.col("score") > threshold).groupBy("file_id", "row_seq").agg(
+        F.max(F.struct("score", "expected_hours", "context")).alias("b"))
     return entries.join(flagged, ["file_id", "row_seq"]).select(
         "file_id", "row_seq", "month", "tester", "requestor", "task_details", "hours",
-        F.col("b.expected_hours").alias("expected_hours"), F.col("b.score").alias("score"),
-        F.col("b.context").alias("context"),
-    ).orderBy(F.col("score").desc(), "file_id", "row_seq")
+        "b.expected_hours", "b.score", "b.context").orderBy(F.col("score").desc(), "file_id", "row_seq")
 
 
 def latest_version_state(spark: SparkSession, base_dir: str):

@@ -43,7 +43,9 @@ def run_incremental_facts(spark: SparkSession, manifests_dir: str, entries: Data
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = os.path.join(facts_dir, f"{BATCH}={batch_id}")
-        facts_for_files(batch, entries, roster).write.mode("overwrite").parquet(out)
+        files = batch.select("file_id", "path").persist()
+        facts_for_files(files, entries, roster).write.mode("overwrite").parquet(out)
+        files.unpersist()
 
     q = (new_files.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())

@@ -22,12 +22,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loghours.functions import EXACT, round_hours
 from loghours.operators import kpi as kpi_ops
 from loghours.operators.allocate import allocate
 from loghours.operators.clean import SHEET_ROW_KEY, clean_rows, reject_reason
-from loghours.operators.teams import team_lookup
+from loghours.operators.teams import UNASSIGNED, team_lookup
 from loghours.sources.tables import ENGINEER, TESTER, LogSpec
 
 BATCH = "batch_id"
@@ -61,11 +62,13 @@ class UpsertSink:
         out = os.path.join(self.path, f"{BATCH}={batch_id}")
         batch.write.mode("overwrite").parquet(out)
 
-    def read(self, spark: SparkSession, schema) -> DataFrame:
-        """Latest row per key across all committed batches."""
-        full = schema.add(BATCH, "long")
+    def read(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
+        """Latest row per key across all committed batches, or those before a batch."""
+        full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
         df = spark.read.schema(full).parquet(self.path)
-        cols = [c for c in schema.fieldNames() if c != BATCH]
+        if before is not None:
+            df = df.where(F.col(BATCH) < before)
+        cols = schema.fieldNames()
         latest = df.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[c for c in cols if c not in self.keys]), BATCH).alias("v"))
         return latest.select(*self.keys, *[F.col("v")[c].alias(c) for c in cols if c not in self.keys])
@@ -123,8 +126,6 @@ def run_tester_month_hours(spark: SparkSession, source_dir: str, sink_dir: str,
 
 
 def read_tester_month_hours(spark: SparkSession, sink_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField("month", T.StringType()), T.StructField("tester", T.StringType()),
                            T.StructField("s", T.DecimalType(38, 14))])
     latest = UpsertSink(sink_dir, MONTH_TESTER_KEYS).read(spark, schema)
@@ -143,10 +144,9 @@ def _tagged_requestor_facts(rows: DataFrame, spec: LogSpec, tag: str) -> DataFra
 def team_month_totals_stream(tester_rows: DataFrame, engineer_rows: DataFrame, roster: DataFrame) -> DataFrame:
     both = _tagged_requestor_facts(tester_rows, TESTER, "t").unionByName(
         _tagged_requestor_facts(engineer_rows, ENGINEER, "e"))
-    # Stream-static join against the reduced roster: one team per requestor, broadcast.
-    lookup = F.broadcast(team_lookup(roster))
-    with_team = both.join(lookup, "requestor", "left").withColumn(
-        "team", F.coalesce(F.col("__team"), F.lit("Other / Unassigned")))
+    # Stream-static join against the reduced roster: one team per requestor.
+    with_team = both.join(team_lookup(roster), "requestor", "left").withColumn(
+        "team", F.coalesce(F.col("__team"), F.lit(UNASSIGNED)))
     return with_team.groupBy("month", "team").agg(
         F.sum(F.when(F.col("log") == "t", F.col("hours"))).alias("t"),
         F.sum(F.when(F.col("log") == "e", F.col("hours"))).alias("e"))
@@ -162,8 +162,6 @@ def run_team_month_totals(spark: SparkSession, tester_dir: str, engineer_dir: st
 
 
 def read_team_month_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField("month", T.StringType()), T.StructField("team", T.StringType()),
                            T.StructField("t", T.DecimalType(38, 14)), T.StructField("e", T.DecimalType(38, 14))])
     latest = UpsertSink(sink_dir, ["month", "team"]).read(spark, schema)
@@ -186,31 +184,45 @@ def file_quality_stream(rows: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("rejected"), 1).otherwise(0)).alias("rejected_rows"))
 
 
+QUALITY_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("sheet_rows", T.LongType()),
+    T.StructField("rejected_rows", T.LongType()), T.StructField("rejected_share", T.DoubleType())])
+ALERT_SCHEMA = T.StructType([*QUALITY_SCHEMA.fields, T.StructField("raised", T.BooleanType())])
+
+
 def run_file_quality_alerts(spark: SparkSession, source_dir: str, sink_dir: str, alerts_dir: str,
                             checkpoint: str, threshold: float = 0.05) -> None:
-    """Keep per-file counts current and append an alert whenever a file is at or above
-    the threshold after a batch."""
+    """Keep per-file counts current, and append an alert when a batch takes a file to the
+    threshold (raised) or back below it (not raised)."""
     use_rocksdb_state(spark)
     sink = UpsertSink(sink_dir, ["file_id"])
     alerts = UpsertSink(alerts_dir, ["file_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        share = F.col("rejected_rows") / F.col("sheet_rows")
-        state = batch.withColumn("rejected_share", share)
+        state = batch.withColumn("rejected_share", F.col("rejected_rows") / F.col("sheet_rows")).persist()
         sink.write_batch(state, batch_id)
-        alerts.write_batch(state.where(F.col("rejected_share") >= threshold), batch_id)
+        now = state.withColumn("raised", F.col("rejected_share") >= threshold)
+        if batch_id:
+            known = alerts.read(batch.sparkSession, ALERT_SCHEMA, before=batch_id)
+            now = now.join(known.select("file_id", F.col("raised").alias("before")), "file_id", "left")
+        else:
+            now = now.withColumn("before", F.lit(False))
+        crossed = now.where(F.col("raised") != F.coalesce("before", F.lit(False)))
+        alerts.write_batch(crossed.select(*ALERT_SCHEMA.fieldNames()), batch_id)
+        state.unpersist()
 
     _run(file_quality_stream(read_rows(spark, source_dir, TESTER)), checkpoint, write)
 
 
+def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """Every alert in the order it was given, with the batch that gave it."""
+    schema = T.StructType([*ALERT_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(schema).parquet(alerts_dir).orderBy(BATCH, "file_id")
+
+
 def read_file_quality_alerts(spark: SparkSession, sink_dir: str, threshold: float = 0.05) -> DataFrame:
     """Files whose current rejected share is at or above the threshold."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("sheet_rows", T.LongType()),
-                           T.StructField("rejected_rows", T.LongType()),
-                           T.StructField("rejected_share", T.DoubleType())])
-    latest = UpsertSink(sink_dir, ["file_id"]).read(spark, schema)
+    latest = UpsertSink(sink_dir, ["file_id"]).read(spark, QUALITY_SCHEMA)
     return latest.where(F.col("rejected_share") >= threshold).orderBy("file_id")
 
 
@@ -236,8 +248,6 @@ def run_kpi_summary(spark: SparkSession, tester_dir: str, engineer_dir: str, sin
 def read_kpi_summary(spark: SparkSession, sink_dir: str, tester_count: int = 10,
                      utilization: float = kpi_ops.DEFAULT_UTILIZATION) -> DataFrame:
     """The KPI row over every month seen in either log, from the current sums."""
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField("log", T.StringType()), T.StructField("month", T.StringType()),
                            T.StructField("tester", T.StringType()), T.StructField("s", T.DecimalType(38, 14))])
     parts = UpsertSink(sink_dir, ["log", "month", "tester"]).read(spark, schema)
