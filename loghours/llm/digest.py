@@ -1,11 +1,12 @@
 """Fingerprints of texts from their most improbable byte windows.
 
-Each 32-byte window has an entropy (of the collision kind: how often two of its bytes are
-equal). The corpus shows how common each entropy is. Among each 64 consecutive windows the
-one of the rarest entropy wins, and windows that win often are the text's features. Their
-hashes go into Bloom filters, a further one being chained on when one is full. Two
-fingerprints are compared filter by filter: the bits they share beyond chance, out of the
-most they could share.
+Each 8-byte window has an entropy (of the collision kind: how often two of its bytes are
+equal). The corpus shows how common each entropy is. Among each 8 consecutive windows the
+one of the rarest entropy wins, and windows that win more than once are the text's features.
+A text whose windows all fit into one filter keeps them all, so that short texts too have
+features left after an edit. The features' hashes go into Bloom filters, a further one being
+chained on when one is full. Two fingerprints are compared filter by filter: the bits they
+share beyond chance, out of the most they could share.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ from pyspark.sql import functions as F
 
 from loghours.llm.words import scatter
 
-WINDOW = 32
-NEIGHBOURS = 64
-WINS = 16
+WINDOW = 8
+NEIGHBOURS = 8
+WINS = 2
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
 PAIRS = WINDOW * (WINDOW - 1) // 2
 # Windows in which over a third of all pairs of bytes are equal say little about a text.
 DULL = PAIRS // 3
+# Put around each text, so that its first and last bytes are in as many windows as others.
+# UTF-8 has none of these bytes.
+MARKS = np.arange(0xF8, 0x100, dtype=np.uint8)
 
 
 def equal_pairs(data: np.ndarray) -> np.ndarray:
@@ -52,6 +56,18 @@ def window_features(data: np.ndarray, rank: np.ndarray) -> np.ndarray:
         padded[:len(data)] = data
         return _hashed(padded[None, :]) if len(data) else np.zeros(0, np.uint64)
     pairs = equal_pairs(data)
+    if len(pairs) <= FILTER_FEATURES:
+        won = chosen = np.arange(len(pairs))
+    else:
+        won, chosen = _winners(pairs, rank)
+    lively = chosen[pairs[chosen] <= DULL]
+    if not len(lively):
+        lively = won[:1]
+    return _hashed(data[lively[:, None] + np.arange(WINDOW)])
+
+
+def _winners(pairs: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that win among their neighbours, and those of them that win often."""
     best = rank[pairs].astype(np.int64) << 40 | np.arange(len(pairs))
     have, want = 1, min(NEIGHBOURS, len(best))
     while have < want:
@@ -59,12 +75,7 @@ def window_features(data: np.ndarray, rank: np.ndarray) -> np.ndarray:
         best, have = np.minimum(best[:-step], best[step:]), have + step
     won = best & (1 << 40) - 1
     turns = np.flatnonzero(np.concatenate([[True], won[1:] != won[:-1]]))
-    often = np.diff([*turns, len(won)]) >= min(WINS, len(won))
-    chosen = won[turns[often]]
-    lively = chosen[pairs[chosen] <= DULL]
-    if not len(lively):
-        lively = won[turns[:1]]
-    return _hashed(data[lively[:, None] + np.arange(WINDOW)])
+    return won[turns], won[turns[np.diff([*turns, len(won)]) >= WINS]]
 
 
 def _hashed(windows: np.ndarray) -> np.ndarray:
@@ -77,6 +88,8 @@ def _hashed(windows: np.ndarray) -> np.ndarray:
 def digest(text: str, rank: np.ndarray) -> np.ndarray:
     """The text's filters, one row of bytes each; none for an empty text."""
     parts, data = [], np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    if len(data):
+        data = np.concatenate([MARKS[1:], data, MARKS[:-1]])
     run = 1 << 22  # longer texts are taken in runs, to bound memory
     for i in range(0, max(len(data), 1), run):
         parts.append(window_features(data[i:i + run], rank))
