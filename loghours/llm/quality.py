@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 SAMPLE = 20_000
 FEATURES = 1 << 18
-# Features that fewer rated documents have get no weight: they would only be learned by heart.
-LEAST_DOCUMENTS = 10
 # Runs of letters, and runs of marks.
 PIECE = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
@@ -53,15 +51,19 @@ class OrdinalModel:
     @classmethod
     def fit(cls, places: list[np.ndarray], grades: np.ndarray, levels: int = 3, rounds: int = 100,
             rate: float = 0.1, decay: float = 3e-4) -> OrdinalModel:
-        """Maximum likelihood with a small penalty on weights, by Adam on all rows at once."""
+        """Maximum likelihood with a small penalty on weights, by Adam on all rows at once.
+
+        Every feature gets a weight, also one that few texts have: in a small table these carry
+        most of what tells the grades apart. The penalty, larger when there are fewer texts,
+        keeps them from being learned by heart.
+        """
         share = np.cumsum(np.bincount(grades, minlength=levels) + 1)[:-1] / (len(grades) + levels)
         thresholds = np.log(share / (1 - share))
         if not len(grades):
             return cls(np.zeros(FEATURES), np.linspace(-2, -1, levels - 1))
         row = np.repeat(np.arange(len(places)), [len(p) for p in places])
         at = np.concatenate(places) if len(row) else np.zeros(0, int)
-        common = np.bincount(at, minlength=FEATURES) >= LEAST_DOCUMENTS
-        row, at = row[common[at]], at[common[at]]
+        decay += 0.1 / len(grades)
         used, at = np.unique(at, return_inverse=True)
 
         # The first threshold and the logarithms of the gaps after it keep the order.

@@ -34,6 +34,20 @@ def test_held_out_grades(spark):
     assert all(0 <= r["good"] <= 1 and 0 <= r["expected_grade"] <= 2 for r in got)
 
 
+def test_insults_in_few_rated_texts_count():
+    rng = random.Random(7)
+    insults = [*INSULTS, "plonkard", "dweezle"]  # invented as well, each in four rated texts
+    rated = [(text(rng, 2), 2) for _ in range(70)] + [(f"{text(rng, 2)} {w}", 0) for w in insults for _ in range(4)]
+    model = quality.OrdinalModel.fit([np.array(quality._places(t)) for t, _ in rated], np.array([g for _, g in rated]))
+
+    def good(texts: list[str]) -> np.ndarray:
+        return model.at_least(np.array([model.weights[quality._places(t)].sum() for t in texts]))[:, -1]
+
+    fresh = [text(rng, 2) for _ in range(100)]
+    assert np.mean(good(fresh) >= 0.5) > 0.95
+    assert all(np.mean(good([f"{t} {w}" for t in fresh]) < 0.5) > 0.8 for w in insults)
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (1, "", "b"), (None, "words", "c")], "doc_id bigint, text string, quality_row string")
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
