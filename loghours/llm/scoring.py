@@ -1,12 +1,13 @@
-"""Log-probabilities of whole texts under a bigram model of the corpus.
+"""Log-probabilities of whole texts under a trigram model of the corpus.
 
-The model is a weighted automaton. Each known token is a state. From a state an arc leads
-to every token that followed it in training, and a failure arc leads to the root, which has
-an arc for every token. Reading a text left to right, the state is the token just read, and
-the weights of the arcs taken add up to the text's log-probability.
+The model is a weighted automaton. Each known bigram and each known token is a state. From a
+state an arc leads to every token that followed it in training. A failure arc leads from a
+bigram to its last token, and from a token to the root, which has an arc for every token.
+Reading a text left to right, the state is the two tokens just read, and the weights of the
+arcs taken add up to the text's log-probability.
 
-Arcs are smoothed by deleted interpolation: the failure arc weighs what share of training
-bigrams occurred nowhere else, the rest of the weight is shared by how often a token
+Arcs are smoothed by deleted interpolation: a failure arc weighs what share of training
+trigrams, or bigrams, occurred nowhere else, the rest of the weight is shared by how often a token
 followed. The counts grow with the corpus, so no machine holds the whole automaton: each
 chunk of documents gets just the states and arcs that its texts pass through.
 """
@@ -22,6 +23,9 @@ from loghours.llm.exchange import ask_corpus, bucket_runs, chunk_count
 from loghours.llm.words import Words, scatter
 
 END = np.uint64(0x5EED_0E0F_7E87_0001)
+# The lowest two bits of a key tell tokens, bigrams and trigrams apart.
+LEVEL = np.uint64(3)
+TOKEN, PAIR, TRIPLE = np.uint64(0), np.uint64(1), np.uint64(2)
 
 
 class Sequence:
@@ -35,13 +39,15 @@ class Sequence:
         tokens = np.full(len(words.hash) + len(texts), END)
         tokens[np.arange(len(words.hash)) + words.doc] = words.hash
         before = np.concatenate([[END], tokens[:-1]])
-        # The lowest bit tells tokens from bigrams.
-        one = np.uint64(1)
-        pairs = scatter(before * np.uint64(0xD6E8FEB86659FD93) + tokens) | one
-        #: The distinct tokens and bigrams, and where among them each place's own are.
-        self.keys, at = np.unique(np.concatenate([tokens & ~one, pairs]), return_inverse=True)
-        self.token, self.pair = np.split(at, 2)
-        self.before = np.concatenate([[np.searchsorted(self.keys, END & ~one)], self.token[:-1]])
+        pairs = scatter(before * np.uint64(0xD6E8FEB86659FD93) + tokens)
+        #: The places that have two tokens before them; a text's first has only the end.
+        self.inner = np.delete(np.arange(len(tokens)), self.first)
+        triples = scatter(pairs[self.inner - 1] * np.uint64(0xA0761D6478BD642F) + tokens[self.inner])
+        #: The distinct keys, and where among them each place's own are.
+        self.keys, at = np.unique(np.concatenate(
+            [tokens & ~LEVEL, pairs & ~LEVEL | PAIR, triples & ~LEVEL | TRIPLE]), return_inverse=True)
+        self.token, self.pair, self.triple = np.split(at, [len(tokens), 2 * len(tokens)])
+        self.before = np.concatenate([[np.searchsorted(self.keys, END & ~LEVEL)], self.token[:-1]])
         self.length = np.diff([*self.first, len(tokens)])
 
 
@@ -57,7 +63,8 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
     def ask(table: pa.Table) -> pa.Table:
         seq = Sequence(table)
         learn = np.repeat(~table["held_out"].to_numpy().astype(bool), seq.length)
-        counts = (np.bincount(seq.token, learn, len(seq.keys)) + np.bincount(seq.pair, learn, len(seq.keys))).astype(np.int64)
+        counts = sum(np.bincount(at, use, len(seq.keys)) for at, use in (
+            (seq.token, learn), (seq.pair, learn), (seq.triple, learn[seq.inner]))).astype(np.int64)
         chunk = table["chunk"][0].as_py()
         return _message([(chunk, b, seq.keys[i:j].tobytes(), _packed(counts[i:j]), None)
                          for b, i, j in bucket_runs(seq.keys, chunks)])
@@ -67,25 +74,24 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         counts = np.concatenate([_unpacked(n, len(k)) for n, k in zip(table["counts"], keys, strict=True)])
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, counts, len(every)).astype(np.int64)
-        single = every & np.uint64(1) == 0
-        # Training tokens, distinct ones, training bigrams, those that occurred once.
-        sums = [int(totals[single].sum()), int((totals[single] > 0).sum()),
-                int(totals[~single].sum()), int((totals[~single] == 1).sum())]
+        tokens, pairs, triples = (totals[every & LEVEL == level] for level in (TOKEN, PAIR, TRIPLE))
+        # Training tokens, distinct ones; training bigrams, those that occurred once; so for trigrams.
+        sums = [int(x.sum()) for x in (tokens, tokens > 0, pairs, pairs == 1, triples, triples == 1)]
         back = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])
         return _message([(c, b, None, _packed(n), None if i else sums) for i, (c, b, n) in enumerate(zip(
             table["chunk"].to_pylist(), table["bucket"].to_pylist(), back, strict=True))])
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         seq = Sequence(table)
-        all_tokens, distinct, all_pairs, once = answers["totals"][0].as_py()
+        all_tokens, distinct, *seen = answers["totals"][0].as_py()
         packed = dict(zip(answers["bucket"].to_pylist(), answers["counts"], strict=True))
         counts = np.concatenate([_unpacked(packed[b], j - i) for b, i, j in bucket_runs(seq.keys, chunks)])
 
         root = (counts[seq.token] + 0.5) / (all_tokens + 0.5 * (distinct + 1))
-        failure = min(max(once / max(all_pairs, 1), 0.01), 0.99)
-        followed, state = counts[seq.pair], counts[seq.before]
-        by_arc = (1 - failure) * followed / np.maximum(state, 1) + failure * root
-        weight = np.log10(np.where(state > 0, by_arc, root))
+        by_pair = _followed(counts[seq.pair], counts[seq.before], root, *seen[:2])
+        chance = by_pair.copy()
+        chance[seq.inner] = _followed(counts[seq.triple], counts[seq.pair[seq.inner - 1]], by_pair[seq.inner], *seen[2:])
+        weight = np.log10(chance)
 
         def per_text(x: np.ndarray) -> np.ndarray:
             return np.add.reduceat(x, seq.first)
@@ -100,7 +106,14 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")), chunks,
         "keys binary, counts binary, sums array<bigint>", ask, answer, finish,
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
-        totals=F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(4)]))
+        totals=F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(6)]))
+
+
+def _followed(followed: np.ndarray, state: np.ndarray, shorter: np.ndarray, every: int, once: int) -> np.ndarray:
+    """Probabilities from states seen `state` times, of them `followed` times before the token;
+    `shorter` are those where the failure arc leads. States never seen pass these on."""
+    failure = min(max(once / max(every, 1), 0.01), 0.99)
+    return np.where(state > 0, (1 - failure) * followed / np.maximum(state, 1) + failure * shorter, shorter)
 
 
 def _packed(counts: np.ndarray) -> bytes:
