@@ -100,13 +100,13 @@ def fit_languages(docs: DataFrame, learn: Column, sample: int = SAMPLE) -> Centr
         import pyarrow as pa
 
         for batch in batches:
-            counts = [group_counts(t.as_py()).astype(np.uint16).tobytes() for t in batch.column("text")]
+            counts = [group_counts(t.as_py()).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(counts, pa.binary())],
                                              ["doc_id", "lang", "counts"])
 
     rows = some.mapInArrow(counted, "doc_id bigint, lang string, counts binary").toArrow().sort_by([("doc_id", "ascending")])
-    counts = np.stack([np.frombuffer(c.as_py(), np.uint16) for c in rows["counts"]]) if len(rows) else np.zeros((0, SIZE))
-    return Centroids(counts.astype(np.float32), rows["lang"].to_pylist())
+    counts = np.stack([np.frombuffer(c.as_py(), np.float32) for c in rows["counts"]]) if len(rows) else np.zeros((0, SIZE), np.float32)
+    return Centroids(counts, rows["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, held_out: Column, sample: int = SAMPLE) -> DataFrame:

@@ -67,3 +67,10 @@ def test_languages_of_held_out_texts(spark):
     assert got[1002]["lang_pred"] == "xx" and got[None]["lang_pred"] == "yy"
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert language.identify_languages(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_language_of_a_very_long_repetitive_text(spark):
+    long = "baro " * 65_536
+    docs = spark.createDataFrame([(1, long, "xx"), (2, "schong welt tropf", "yy"), (3, long, None)], "doc_id bigint, text string, lang string")
+    got = {r["doc_id"]: r for r in language.identify_languages(docs, F.lit(False)).collect()}
+    assert got[3]["lang_pred"] == "xx" and got[3]["score"] > 0.999
