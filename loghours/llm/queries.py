@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loghours.llm import digest, exact, language, mixing, packing, passages, quality, scoring, simhash, tokens
+from loghours.llm import byte_pairs, digest, exact, language, mixing, packing, passages, quality, scoring, simhash, tokens
 from loghours.llm.corpus import documents, word_count
 
 
@@ -66,3 +66,12 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and of an edited copy, and how alike they are."""
     return digest.fingerprint_documents(documents(spark, folder))
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ids = F.col("ids")
+    return byte_pairs.encode_texts(documents(spark, folder)).select(
+        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_ids(ids), 256).alias("decoded_sha256"))
