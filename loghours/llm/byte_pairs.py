@@ -20,15 +20,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loghours.llm.exchange import chunk_count
+from loghours.llm.tokens import SPLIT, entangled
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# How the vocabulary's texts are cut into words before merging.
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Larger chunks repeat more of their words, so fewer travel.
 CHUNK_BYTES = 16_000_000
 # Ranks are spread over this many small maps, since Spark searches a map from end to end.
@@ -91,21 +89,36 @@ def merge_words(words: Column, ranks: dict[str, int]) -> Column:
 
 
 def decode_ids(ids: Column, path: str | None = None) -> Column:
-    """The bytes that an array of token ids stands for, null if an id is unknown or null."""
+    """The bytes that an array of token ids stands for, null if an id is unknown. Null ids stand
+    for nothing."""
     ranks = read_ranks(path or vocabulary_path())
     pieces = [""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         pieces[rank] = token.encode("latin-1").hex()
     table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-    known = _let(table, lambda table: F.transform(ids, lambda i: F.nullif(F.get(table, i), F.lit(""))))
-    return F.when(~F.exists(known, F.isnull), F.unhex(F.array_join(known, "")))
+    known = F.coalesce(F.array_min(ids) >= 0, F.lit(True)) & F.coalesce(F.array_max(ids) < len(pieces), F.lit(True))
+    return F.when(known, F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")))
+
+
+def stretches(text: str) -> list[str]:
+    """The text cut before its white space, or into words where these depend on more of it.
+    Both ways, the pieces' words side by side are those of the text."""
+    if entangled(text):
+        return SPLIT.findall(text)
+    out = []
+    for line in text.split("\n"):
+        first, *rest = line.split(" ")
+        out += [first, *[" " + word for word in rest], "\n"]
+    return out[:-1]
 
 
 class Words:
     """The distinct words of a chunk's texts as sorted byte strings, bucket by bucket."""
 
     def __init__(self, texts: list[str], inner: frozenset[str], buckets: int):
-        self.parts = {word: self._cut(word, inner) for word in set(chain.from_iterable(map(SPLIT.findall, texts)))}
+        #: The words of each stretch.
+        self.parts = {stretch: [part for word in SPLIT.findall(stretch) for part in self._cut(word, inner)]
+                      for stretch in set(chain.from_iterable(map(stretches, texts)))}
         keys = sorted(set(chain.from_iterable(self.parts.values())))
         bucket = np.array([zlib.crc32(k.encode("latin-1")) % buckets for k in keys], np.int64)
         order = np.argsort(bucket, kind="stable")
@@ -178,8 +191,8 @@ def encode_texts(docs: DataFrame, path: str | None = None, chunks: int | None =
             data = pa.decompress(body, size, "zstd", asbytes=True)
             ends = (np.cumsum(np.frombuffer(data, np.uint32, j - i)) + 4 * (j - i)).tolist()
             merged |= {k: data[a:b] for k, a, b in zip(words.keys[i:j], [4 * (j - i), *ends], ends, strict=False)}
-        ids = {word: b"".join(map(merged.__getitem__, parts)) for word, parts in words.parts.items()}
-        whole = [b"".join(map(ids.__getitem__, SPLIT.findall(t))) for t in own]
+        ids = {stretch: b"".join(map(merged.__getitem__, parts)) for stretch, parts in words.parts.items()}
+        whole = [b"".join(map(ids.__getitem__, stretches(t))) for t in own]
         offsets = np.cumsum([0, *[len(w) // 4 for w in whole]]).astype(np.int32)
         return pa.table([table["doc_id"], pa.ListArray.from_arrays(
             pa.array(offsets), pa.array(np.frombuffer(b"".join(whole), np.int32)))], names=["doc_id", "ids"])

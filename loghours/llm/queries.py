@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loghours.llm import byte_pairs, digest, exact, language, mixing, packing, passages, quality, scoring, simhash, tokens
+from loghours.llm import (
+    byte_pairs,
+    collocations,
+    digest,
+    exact,
+    language,
+    mixing,
+    packing,
+    passages,
+    quality,
+    scoring,
+    simhash,
+    tokens,
+)
 from loghours.llm.corpus import documents, word_count
 
 
@@ -75,3 +88,8 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode_ids(ids), 256).alias("decoded_sha256"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that occur together most above chance."""
+    return collocations.collocations(documents(spark, folder))

@@ -6,7 +6,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from loghours.llm.byte_pairs import SPLIT, decode_ids, encode_texts, read_ranks, vocabulary_path
+from loghours.llm.byte_pairs import decode_ids, encode_texts, read_ranks, vocabulary_path
+from loghours.llm.tokens import SPLIT
 
 # Made-up texts: spaces, contractions, several scripts, emoji, marks in rows, long words.
 ODD = [None, "", " ", "\n\n  x", "It's we'll  don't", "Größe 北京大学 день", "a" * 700, "=" * 300 + "\t\t", "½ ² ①",
@@ -37,4 +38,4 @@ def test_ids_and_bytes_equal_those_of_the_library(spark, library, chunks):
 def test_empty_table_and_unknown_ids(spark):
     assert encode_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
     ids = spark.createDataFrame([([60_000],), ([None],), ([],), (None,)], "ids array<int>")
-    assert [r[0] for r in ids.select(decode_ids(F.col("ids"))).collect()] == [None, None, b"", None]
+    assert [r[0] for r in ids.select(decode_ids(F.col("ids"))).collect()] == [None, b"", b"", None]
