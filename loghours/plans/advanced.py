@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loghours.functions import EXACT, UNKNOWN, clean_note, days_in_month, month_start, round_hours, split_labels
+from loghours.functions import (
+    EXACT,
+    UNKNOWN,
+    clean_note,
+    days_in_month,
+    exact_sum,
+    hours_value,
+    month_start,
+    round_hours,
+    split_labels,
+)
+from loghours.operators.allocate import allocate
+from loghours.operators.clean import clean_log
 from loghours.operators.graph import component_sizes, connected_components, star_edges
 from loghours.operators.joins import join_lookup
 from loghours.operators.kpi import DEFAULT_UTILIZATION
-from loghours.operators.versions import latest_versions, merge_uploads
+from loghours.operators.versions import latest_versions
 from loghours.plans.facts import TESTER, clean_frame, facts_frame, load
 from loghours.plans.store import store
 
@@ -153,35 +165,12 @@ def entry_hours_anomalies(spark: SparkSession, base_dir: str, threshold: float =
         "b.expected_hours", "b.score", "b.context").orderBy(F.col("score").desc(), "file_id", "row_seq")
 
 
-def latest_version_state(spark: SparkSession, base_dir: str):
-    """(versions, rows) after merging every landed upload into the latest-version table."""
-    tables = load(spark, base_dir)
-    uploads = tables.files.where(F.col("path").isNotNull()).select("path", "file_id", "modified_at")
-    rows = clean_frame(tables, TESTER)
-    empty_versions = uploads.limit(0)
-    empty_rows = rows.limit(0).withColumn("path", F.lit(None).cast("string")) \
-        .withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
-    return merge_uploads(empty_versions, empty_rows, uploads, rows)
-
-
-LATEST_COLUMNS = ["path", "row_seq", "file_id", "modified_at", "work_date", "month", "tester", "hours",
-                  "temperature", "requestor", "task_details"]
-
-
-def latest_version_tester_log(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """The clean tester log keyed by (path, row_seq), holding only each path's latest upload."""
-    _, rows = latest_version_state(spark, base_dir)
-    return store(spark, rows.select(*LATEST_COLUMNS), "latest_version_tester_log", path=output)
-
-
 def latest_version_month_tester_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly tester hours per machine over only the latest upload of each workbook path."""
-    from loghours.operators.allocate import allocate
-
-    _, rows = latest_version_state(spark, base_dir)
-    facts = allocate(rows, ["tester"])
-    agg = facts.groupBy("month", "tester").agg(F.sum(F.col("hours").cast(EXACT)).alias("s"))
-    return agg.select("month", "tester", round_hours(F.col("s")).cast("double").alias("hours")).orderBy(
+    tables = load(spark, base_dir)
+    latest = latest_versions(tables.files.where(F.col("path").isNotNull())).select("file_id")
+    rows = clean_log(tables.tester.join(latest, "file_id", "left_semi"), TESTER)
+    return allocate(rows, ["tester"]).groupBy("month", "tester").agg(hours_value(exact_sum("hours")).alias("hours")).orderBy(
         "month", "tester")
 
 
@@ -191,8 +180,6 @@ __all__ = [
     "approx_top_testers_by_month",
     "entry_hours_anomalies",
     "latest_version_month_tester_hours",
-    "latest_version_state",
-    "latest_version_tester_log",
     "latest_versions",
     "tester_hours_forecast",
     "tester_share_groups",

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from loghours.operators.allocate import allocate
 from loghours.operators.clean import clean_log
@@ -27,18 +27,23 @@ FACT_COLUMNS = [*TESTER.fact_columns, "path"]
 
 
 def facts_for_files(files: DataFrame, entries: DataFrame, roster: DataFrame) -> DataFrame:
-    """Clean and allocate the tester rows of the given files, with each file's path."""
+    """Clean and allocate the tester rows of the given files, with each file's path.
+
+    The files are named in the filter, one id each, so that of a log stored by file only theirs
+    are read.
+    """
     ids = files.select("file_id", "path").dropDuplicates(["file_id"])
-    rows = entries.join(ids.select("file_id"), "file_id", "left_semi")
+    rows = entries.where(F.col("file_id").isin([r["file_id"] for r in ids.select("file_id").collect()]))
     facts = assign_team(allocate(clean_log(rows, TESTER), list(TESTER.dims)), roster)
     return join_lookup(facts, ids, "file_id", "inner").select(*FACT_COLUMNS)
 
 
 def run_incremental_facts(spark: SparkSession, manifests_dir: str, entries: DataFrame, roster: DataFrame,
-                          facts_dir: str, checkpoint: str) -> None:
-    """Process every manifest that has landed and is not yet processed, then stop."""
+                          facts_dir: str, checkpoint: str, max_files: int = 1000) -> None:
+    """Process every manifest that has landed and is not yet processed, then stop. `entries` is
+    best a log stored by file; at most `max_files` manifests are taken at a time."""
     use_rocksdb_state(spark)
-    manifests = spark.readStream.schema(WORKBOOK_FILES_SCHEMA).parquet(manifests_dir)
+    manifests = spark.readStream.schema(WORKBOOK_FILES_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(manifests_dir)
     new_files = manifests.dropDuplicates(["file_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
