@@ -21,8 +21,11 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def numbered(docs: DataFrame, name: str = "row_number_in_corpus") -> DataFrame:
-    """The rows with a unique number each, stored so that every later read sees the same
-    numbers, also after executors were lost."""
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a unique number each in a last column, whose name is new. They are stored so
+    that every later read sees the same numbers, also after executors were lost."""
+    name = "row_number_in_corpus"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
     rows = docs.withColumn(name, F.monotonically_increasing_id())
     return store(docs.sparkSession, rows, "numbered_rows")

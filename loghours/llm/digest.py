@@ -2,9 +2,8 @@
 
 Each 8-byte window has an entropy (of the collision kind: how often two of its bytes are
 equal). The corpus shows how common each entropy is. Among each 8 consecutive windows the
-one of the rarest entropy wins, and windows that win more than once are the text's features.
-A text whose windows all fit into one filter keeps them all, so that short texts too have
-features left after an edit. The features' hashes go into Bloom filters, a further one being
+one of the rarest entropy wins, and the winners are the text's features.
+The same rule holds for texts of every length. The features' hashes go into Bloom filters, a further one being
 chained on when one is full. Two fingerprints are compared filter by filter: the bits they
 share beyond chance, out of the most they could share.
 """
@@ -24,7 +23,6 @@ from loghours.llm.words import scatter
 
 WINDOW = 8
 NEIGHBOURS = 8
-WINS = 2
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
@@ -56,26 +54,22 @@ def window_features(data: np.ndarray, rank: np.ndarray) -> np.ndarray:
         padded[:len(data)] = data
         return _hashed(padded[None, :]) if len(data) else np.zeros(0, np.uint64)
     pairs = equal_pairs(data)
-    if len(pairs) <= FILTER_FEATURES:
-        won = chosen = np.arange(len(pairs))
-    else:
-        won, chosen = _winners(pairs, rank)
-    lively = chosen[pairs[chosen] <= DULL]
+    won = _winners(pairs, rank)
+    lively = won[pairs[won] <= DULL]
     if not len(lively):
         lively = won[:1]
     return _hashed(data[lively[:, None] + np.arange(WINDOW)])
 
 
-def _winners(pairs: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that win among their neighbours, and those of them that win often."""
+def _winners(pairs: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The windows that win among their neighbours."""
     best = rank[pairs].astype(np.int64) << 40 | np.arange(len(pairs))
     have, want = 1, min(NEIGHBOURS, len(best))
     while have < want:
         step = min(have, want - have)
         best, have = np.minimum(best[:-step], best[step:]), have + step
     won = best & (1 << 40) - 1
-    turns = np.flatnonzero(np.concatenate([[True], won[1:] != won[:-1]]))
-    return won[turns], won[turns[np.diff([*turns, len(won)]) >= WINS]]
+    return won[np.concatenate([[True], won[1:] != won[:-1]])]
 
 
 def _hashed(windows: np.ndarray) -> np.ndarray:

@@ -11,9 +11,8 @@ languages; every text is classified as a whole.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ SAMPLE = 6_000
 SIZE = 4_096
 CENTROIDS = 4
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Bytes of ASCII characters other than letters become spaces; other characters keep theirs.
 LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 

@@ -66,11 +66,11 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         counts = sum(np.bincount(at, use, len(seq.keys)) for at, use in (
             (seq.token, learn), (seq.pair, learn), (seq.triple, learn[seq.inner]))).astype(np.int64)
         chunk = table["chunk"][0].as_py()
-        return _message([(chunk, b, seq.keys[i:j].tobytes(), _packed(counts[i:j]), None)
+        return _message([(chunk, b, _packed_keys(seq.keys[i:j]), _packed(counts[i:j]), None)
                          for b, i, j in bucket_runs(seq.keys, chunks)])
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
+        keys = [_unpacked_keys(k.as_py()) for k in table["keys"]]
         counts = np.concatenate([_unpacked(n, len(k)) for n, k in zip(table["counts"], keys, strict=True)])
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, counts, len(every)).astype(np.int64)
@@ -116,8 +116,21 @@ def _followed(followed: np.ndarray, state: np.ndarray, shorter: np.ndarray, ever
     return np.where(state > 0, (1 - failure) * followed / np.maximum(state, 1) + failure * shorter, shorter)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, whose highest bytes are mostly zero and stand
+    together, so that they pack."""
+    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return len(keys).to_bytes(4, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:4], "little")
+    steps = np.frombuffer(pa.decompress(data[4:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64)[:, 0])
+
+
 def _packed(counts: np.ndarray) -> bytes:
-    """Counts are mostly small and pack well, which hashed keys do not."""
+    """Counts are mostly small and pack well."""
     return pa.compress(counts.tobytes(), "zstd", asbytes=True)
 
 

@@ -1,6 +1,6 @@
 """Near-duplicate texts by SimHash fingerprints that differ in few bits.
 
-Fingerprints within `radius` bits agree in at least one of radius + 1 parts, so equal
+Fingerprints within `radius` bits agree in at least two of radius + 2 parts, so two equal
 parts bring every pair that can link into one bucket. There, tiles of fingerprints sorted by
 their number of set bits are compared exactly, by exclusive-or and bit counts; pairs of
 tiles whose numbers of set bits lie further apart than the radius are skipped. A crowded
@@ -11,7 +11,7 @@ leave a task as stars, at most one per fingerprint, never as all pairs of a grou
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -97,11 +97,12 @@ def linked(fps: np.ndarray, home: np.ndarray, radius: int = RADIUS, tile: int =
 def fingerprint_links(fps: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (src, dst) that connect the distinct fingerprints `fp` exactly as all pairs
     within `radius` bits do."""
-    edges = np.linspace(0, 64, radius + 2).astype(int).tolist()
-    parts = F.array(*[
-        F.struct(F.lit(k).alias("part"),
-                 F.shiftrightunsigned("fp", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1 if hi - lo < 64 else -1)).alias("value"))
-        for k, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False))])
+    # Of radius + 2 parts of a fingerprint, at least two are equal in both of a pair.
+    edges = np.linspace(0, 64, radius + 3).astype(int).tolist()
+    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:], strict=False)]
+    both = [(a | b) - (1 << 64 if (a | b) >> 63 else 0) for a, b in combinations(masks, 2)]
+    parts = F.array(*[F.struct(F.lit(k).alias("part"), F.col("fp").bitwiseAND(F.lit(mask)).alias("value"))
+                      for k, mask in enumerate(both)])
     members = fps.select("fp", F.explode(parts).alias("p")).select("fp", "p.part", "p.value")
     slices = F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices")
     crowded = members.groupBy("part", "value").agg(slices).where("slices > 1")
@@ -116,25 +117,30 @@ def fingerprint_links(fps: DataFrame, radius: int = RADIUS) -> DataFrame:
     bucket = ["part", "value", "low", "high"]
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(rows)
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        cols = {c: table[c].to_numpy() for c in table.column_names}
-        change = np.zeros(len(cols["fp"]), bool)
-        for c in bucket:
-            change[1:] |= cols[c][1:] != cols[c][:-1]
-        starts = np.flatnonzero(change)
-        src, dst = [], []
-        for a, b in zip([0, *starts], [*starts, len(change)], strict=True):
-            if b - a > 1:
-                fp = cols["fp"][a:b]
-                root = linked(fp.view(np.uint64), cols["home"][a:b], radius)
-                moved = root != np.arange(b - a)
-                src.append(fp[moved])
-                dst.append(fp[root[moved]])
-        if src:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
+        """Reads one bucket after the other; the last of a batch may go on in the next."""
+        rest: dict[str, np.ndarray] = {}
+        for batch in chain(rows, [None]):
+            cols = rest if batch is None else {c: np.concatenate([*([rest[c]] if rest else []), batch.column(c).to_numpy(zero_copy_only=False)])
+                                               for c in [*bucket, "fp", "home"]}
+            if not cols or not len(cols["fp"]):
+                continue
+            change = np.zeros(len(cols["fp"]), bool)
+            for c in bucket:
+                change[1:] |= cols[c][1:] != cols[c][:-1]
+            starts = [0, *np.flatnonzero(change).tolist()]
+            if batch is None:
+                starts.append(len(change))
+            src, dst = [], []
+            for a, b in zip(starts, starts[1:], strict=False):
+                if b - a > 1:
+                    fp = cols["fp"][a:b]
+                    root = linked(fp.view(np.uint64), cols["home"][a:b], radius)
+                    moved = root != np.arange(b - a)
+                    src.append(fp[moved])
+                    dst.append(fp[root[moved]])
+            rest = {c: v[starts[-1]:] for c, v in cols.items()}
+            if src:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
 
     return dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "src bigint, dst bigint")
 
@@ -151,7 +157,8 @@ def near_groups(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIU
                                  fingerprint_links(distinct.select("fp"), radius))
     named = distinct.join(roots, distinct["fp"] == roots["node"]).select("fp", "low", "root")
     named = store(docs.sparkSession, named, "fingerprint_roots")
-    smallest = named.groupBy("root").agg(F.min("low").alias("component_id"))
+    # Stored, so that the join can split a group that very many fingerprints belong to.
+    smallest = store(docs.sparkSession, named.groupBy("root").agg(F.min("low").alias("component_id")), "fingerprint_groups")
     of_fp = named.join(smallest, "root").select("fp", "root", "component_id")
     return rows.join(of_fp, "fp").withColumn("fingerprint", F.lpad(F.lower(F.hex("fp")), 16, "0")).drop("fp")
 

@@ -1,9 +1,8 @@
-"""Duplicate detection, mixing, scoring, passages and fingerprints against brute force."""
+"""Duplicate detection, mixing, passages and fingerprints against brute force."""
 
 from __future__ import annotations
 
 import hashlib
-import math
 import random
 from collections import Counter
 
@@ -64,6 +63,12 @@ def slow_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_a_column_named_like_the_row_number_keeps_its_values(spark):
+    docs = spark.createDataFrame([(7, 1, "a"), (8, 2, "a"), (9, 3, "b c")], "row_number_in_corpus bigint, doc_id bigint, text string")
+    for drop, kept in ((exact.drop_exact_copies, {(8, 2, "a"), (9, 3, "b c")}), (simhash.drop_near_copies, {(7, 1, "a"), (9, 3, "b c")})):
+        assert {tuple(r) for r in drop(docs).collect()} == kept
+
+
 def test_near_groups_equal_all_pairs(spark):
     fps = [slow_fingerprint(t) for _, t, _ in ODD]
     label = list(range(len(ODD)))
@@ -118,28 +123,6 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_scores_equal_a_plain_bigram_model(spark):
-    def read(t):
-        return [*(t or "").encode().lower().split(), None]
-
-    aside = {i for i, _, _ in ODD if i is not None and i % 5 == 1}
-    learn = [read(t) for i, t, _ in ODD if i not in aside]
-    single = Counter(w for t in learn for w in t)
-    pairs = Counter(p for t in learn for p in zip([None, *t], t, strict=False))
-    total, failure = sum(single.values()), sum(n == 1 for n in pairs.values()) / sum(pairs.values())
-
-    def root(w):
-        return (single[w] + 0.5) / (total + 0.5 * (len(single) + 1))
-
-    def arc(a, w):
-        return (1 - failure) * pairs[a, w] / single[a] + failure * root(w) if single[a] else root(w)
-
-    want = sorted((str(i), len(read(t)), sum(single[w] > 0 for w in read(t)), round(sum(math.log10(root(w)) for w in read(t)), 6),
-                   round(sum(math.log10(arc(a, w)) for a, w in zip([None, *read(t)], read(t), strict=False)), 6)) for i, t, _ in ODD)
-    got = scoring.score_texts(frame(spark), F.pmod("doc_id", F.lit(5)) == 1, chunks=3).collect()
-    assert sorted((str(r["doc_id"]), r["n_tokens"], r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in got) == want
-
-
 @pytest.mark.parametrize("everything_common", [False, True])
 def test_passages_equal_brute_force(spark, everything_common):
     first = {}

@@ -32,6 +32,13 @@ def test_edited_texts_stay_alike_at_any_length(size):
     assert np.mean(other) < 0.1
 
 
+@pytest.mark.parametrize("size", [100, 150, 200, 280, 330, 600, 1000])
+def test_half_of_a_text_is_like_the_whole_at_any_length(size):
+    rng = random.Random(size)
+    texts = [text(rng, size) for _ in range(50)]
+    assert np.mean([digest.likeness(digest.digest(t, RANK), digest.digest(t[:size // 2], RANK)) for t in texts]) > 0.8
+
+
 def test_empty_tiny_and_dull_texts():
     assert len(digest.digest("", RANK)) == 0
     for some in ["a", "é", "a" * 50, "a" * 5000]:

@@ -74,3 +74,10 @@ def test_language_of_a_very_long_repetitive_text(spark):
     docs = spark.createDataFrame([(1, long, "xx"), (2, "schong welt tropf", "yy"), (3, long, None)], "doc_id bigint, text string, lang string")
     got = {r["doc_id"]: r for r in language.identify_languages(docs, F.lit(False)).collect()}
     assert got[3]["lang_pred"] == "xx" and got[3]["score"] > 0.999
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, "the end of the day", "en") for i in range(30)] + [(90, "½ ²³ ①", "en"), (91, "12 _!", None), (92, None, "en"), (93, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, F.col("doc_id") >= 90).collect()}
+    assert [got[i] for i in (90, 91, 92, 93)] == ["und", "und", "und", "en"]
