@@ -1,12 +1,9 @@
 """Byte-level BPE: token ids of whole texts, and texts from token ids.
 
-Merging is a fold of Spark's own higher-order functions. A word starts as an array of its
-bytes. Each step looks for the adjacent pair with the lowest rank in a literal map of ranks
-and joins it, until no pair has a rank.
-
-Words repeat, so each distinct word of the corpus is folded once. Documents are dealt into
-chunks; a chunk asks for its distinct words, the bucket that a word belongs to merges it for
-all chunks, and each chunk puts the ids in the order of its texts.
+Merging is a fold over the distinct words of a batch of texts, all words at a time. A word
+starts as the ids of its bytes. Each step looks every adjacent pair up in a table of ranks
+and joins the one with the lowest rank in each word, until no pair has a rank. A process
+remembers the words it has merged. Decoding puts the bytes of the tokens in a row.
 """
 
 from __future__ import annotations
@@ -14,8 +11,8 @@ from __future__ import annotations
 import base64
 import json
 import os
-import zlib
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -23,69 +20,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loghours.llm.exchange import chunk_count
 from loghours.llm.tokens import SPLIT, entangled
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Larger chunks repeat more of their words, so fewer travel.
-CHUNK_BYTES = 16_000_000
-# Ranks are spread over this many small maps, since Spark searches a map from end to end.
-MAPS = 16_384
 UNRANKED = 2**31 - 1
 # Words of more bytes are cut where no token can span the cut.
 LONG = 48
+# About so many stretches of text are remembered by a process, each of at most LONG characters.
+REMEMBERED = 600_000
+# Words are merged together in groups of about this many bytes.
+GROUP_BYTES = 1 << 20
 
 
 def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def read_ranks(path: str) -> dict[str, int]:
-    """Ranks of byte strings, which are text with one character, U+0000 to U+00FF, per byte."""
+def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as f:
-        lines = [line.split() for line in f if line.strip()]
-    return {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """use(value), with the value worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def merge_words(words: Column, ranks: dict[str, int]) -> Column:
-    """Token ids of each of an array of byte strings. Every single byte must have a rank."""
-    maps: list[dict[str, int]] = [{} for _ in range(MAPS)]
-    for token, rank in ranks.items():
-        maps[zlib.crc32(token.encode()) % MAPS][token] = rank
-
-    def merge(maps: Column, word: Column) -> Column:
-        def rank(token: Column) -> Column:
-            return F.coalesce(F.get(maps, (F.crc32(token) % MAPS).cast("int"))[token], F.lit(UNRANKED))
-
-        def joined(parts: Column, i: Column) -> Column:
-            return F.concat(F.get(parts, i), F.get(parts, i + 1))
-
-        # `pairs` has the rank of each part with the next one; the last part has none.
-        def step(state: Column, _: Column) -> Column:
-            parts, pairs = state["parts"], state["pairs"]
-
-            def join(at: Column) -> Column:
-                fewer = F.filter(F.transform(parts, lambda part, i: F.when(i == at, joined(parts, i)).otherwise(part)),
-                                 lambda _, i: i != at + 1)
-                return _let(fewer, lambda new: F.struct(new.alias("parts"), F.transform(
-                    F.filter(pairs, lambda _, i: i != at + 1),
-                    lambda old, i: F.when((i == at) | (i == at - 1), rank(joined(new, i))).otherwise(old)).alias("pairs")))
-
-            return _let(F.array_min(pairs), lambda least: F.when(least == UNRANKED, state).otherwise(
-                _let((F.array_position(pairs, least) - 1).cast("int"), join)))
-
-        start = _let(F.split(word, ""), lambda parts: F.struct(
-            parts.alias("parts"), F.transform(parts, lambda _, i: rank(joined(parts, i))).alias("pairs")))
-        return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step,
-                           lambda state: F.transform(state["parts"], rank))
-
-    return _let(F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>"),
-                lambda maps: F.transform(words, lambda word: merge(maps, word)))
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
 
 
 def decode_ids(ids: Column, path: str | None = None) -> Column:
@@ -94,7 +47,7 @@ def decode_ids(ids: Column, path: str | None = None) -> Column:
     ranks = read_ranks(path or vocabulary_path())
     pieces = [""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        pieces[rank] = token.encode("latin-1").hex()
+        pieces[rank] = token.hex()
     table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
     known = F.coalesce(F.array_min(ids) >= 0, F.lit(True)) & F.coalesce(F.array_max(ids) < len(pieces), F.lit(True))
     return F.when(known, F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")))
@@ -112,97 +65,123 @@ def stretches(text: str) -> list[str]:
     return out[:-1]
 
 
-class Words:
-    """The distinct words of a chunk's texts as sorted byte strings, bucket by bucket."""
-
-    def __init__(self, texts: list[str], inner: frozenset[str], buckets: int):
-        #: The words of each stretch.
-        self.parts = {stretch: [part for word in SPLIT.findall(stretch) for part in self._cut(word, inner)]
-                      for stretch in set(chain.from_iterable(map(stretches, texts)))}
-        keys = sorted(set(chain.from_iterable(self.parts.values())))
-        bucket = np.array([zlib.crc32(k.encode("latin-1")) % buckets for k in keys], np.int64)
-        order = np.argsort(bucket, kind="stable")
-        self.keys = [keys[i] for i in order.tolist()]
-        names, begins = np.unique(bucket[order], return_index=True)
-        self.runs = list(zip(names.tolist(), begins.tolist(), [*begins[1:].tolist(), len(keys)], strict=True))
-
-    @staticmethod
-    def _cut(word: str, inner: frozenset[str]) -> list[str]:
-        data = word.encode("utf-8", "surrogatepass").decode("latin-1")
+class Merges:
+    """The ids of words under a table of ranks, in which every single byte must have one."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.known: dict[str, bytes] = {}
+
+    @cached_property
+    def inner(self) -> set[bytes]:
+        """Pairs of bytes that stand side by side in some token."""
+        return {token[i:i + 2] for token in self.ranks for i in range(len(token) - 1)}
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of ids that join to a token, as sorted numbers, and the token's rank."""
+        found = sorted((self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank) for token, rank in self.ranks.items()
+                       for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks)
+        return np.array([k for k, _ in found], np.int64), np.array([r for _, r in found], np.int64)
+
+    @cached_property
+    def bytes(self) -> np.ndarray:
+        return np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of ids; those with an id below 0 have none."""
+        keys, ranks = self.pairs
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where((keys[at] == wanted) & (left >= 0) & (right >= 0), ranks[at], UNRANKED)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word as little-endian 32-bit numbers."""
+        out = [b""] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        at = 0
+        while at < len(order):
+            # Words of similar length side by side, one in each row.
+            width = max(8, 2 * len(words[order[at]]))
+            end = at
+            while end < len(order) and len(words[order[end]]) <= width and (end == at or (end - at) * width < GROUP_BYTES):
+                end += 1
+            rows = np.array(order[at:end])
+            length = np.array([len(words[i]) for i in rows.tolist()])
+            inside = np.arange(length.max() + 1) < length[:, None]
+            ids = np.full(inside.shape, -1, np.int64)
+            ids[inside] = self.bytes[np.frombuffer(b"".join([words[i] for i in rows.tolist()]), np.uint8)]
+            rank = self._rank(ids[:, :-1], ids[:, 1:])
+            while len(rows):
+                best = np.argmin(rank, axis=1)
+                line = np.arange(len(rows))
+                least = rank[line, best]
+                done = least == UNRANKED
+                for i, own in zip(rows[done].tolist(), ids[done], strict=True):
+                    out[i] = own[own >= 0].astype(np.uint32).tobytes()
+                rows, ids, rank, best, least = rows[~done], ids[~done], rank[~done], best[~done], least[~done]
+                if not len(rows) or ids.shape[1] < 3:
+                    for i, own in zip(rows.tolist(), least.tolist(), strict=True):
+                        out[i] = own.to_bytes(4, "little")
+                    break
+                line = np.arange(len(rows))
+                ids[line, best] = least
+                # What follows the joined pair moves one place to the left.
+                later = np.arange(ids.shape[1] - 1) > best[:, None]
+                ids = np.where(later, ids[:, 1:], ids[:, :-1])
+                rank = np.where(later[:, :-1], rank[:, 1:], rank[:, :-1])
+                for place in (best - 1, best):
+                    own = (place >= 0) & (place < rank.shape[1])
+                    rank[line[own], place[own]] = self._rank(ids[line[own], place[own]], ids[line[own], place[own] + 1])
+            at = end
+        return out
+
+    def _cut(self, word: str) -> list[bytes]:
+        """The word in parts whose tokens, side by side, are those of the word."""
+        data = word.encode("utf-8", "surrogatepass")
         if len(data) <= LONG:
             return [data]
-        ends = [i for i in range(1, len(data)) if data[i - 1:i + 1] not in inner]
+        ends = [i for i in range(1, len(data)) if data[i - 1:i + 1] not in self.inner]
         return [data[i:j] for i, j in zip([0, *ends], [*ends, len(data)], strict=True)]
 
-
-def encode_texts(docs: DataFrame, path: str | None = None, chunks: int | None = None) -> DataFrame:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        full = len(self.known) > REMEMBERED
+        cut = list(map(stretches, texts))
+        new = {s: [part for word in SPLIT.findall(s) for part in self._cut(word)]
+               for s in set(chain.from_iterable(cut)).difference(self.known)}
+        words = list(set(chain.from_iterable(new.values())))
+        merged = dict(zip(words, self.merge(words), strict=True))
+        own = {s: b"".join(map(merged.__getitem__, parts)) for s, parts in new.items()}
+        self.known |= own
+        out = [b"".join(map(self.known.__getitem__, c)) for c in cut]
+        for s in own:
+            if full or len(s) > LONG:
+                del self.known[s]
+        return out
+
+
+@cache
+def merges(path: str) -> Merges:
+    return Merges(read_ranks(path))
+
+
+def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     """doc_id and ids, the token ids of the whole text, for every row. A null text is empty and
-    has no ids; special tokens in a text are ordinary text.
+    has no ids; special tokens in a text are ordinary text. Nothing is shuffled.
 
     The time for a word grows with the square of its length, if its bytes all occur side by
-    side in tokens: thousands of equal marks take seconds.
+    side in tokens: tens of thousands of equal marks take seconds.
     """
-    ranks = read_ranks(path or vocabulary_path())
-    inner = frozenset(token[i:i + 2] for token in ranks for i in range(len(token) - 1))
-    chunks = chunks or chunk_count(docs, CHUNK_BYTES)
-
-    def texts(table: pa.Table) -> list[str]:
-        return [t or "" for t in table["text"].to_pylist()]
-
-    def ask(table: pa.Table) -> pa.Table:
-        words = Words(texts(table), inner, chunks)
-        chunk = table["chunk"][0].as_py()
-        # The byte 255 is in no UTF-8 text.
-        asked = [pa.compress("\xff".join(words.keys[i:j]).encode("latin-1"), "zstd", asbytes=True) for _, i, j in words.runs]
-        sizes = [sum(map(len, words.keys[i:j])) + j - i - 1 for _, i, j in words.runs]
-        return pa.table([pa.array([chunk] * len(asked), pa.int32()), pa.array([b for b, _, _ in words.runs], pa.int32()),
-                         pa.array(asked, pa.binary()), pa.array(sizes, pa.int32())], names=["chunk", "bucket", "words", "size"])
-
-    def gather(table: pa.Table) -> pa.Table:
-        asked = [pa.array(pa.decompress(w.as_py(), n.as_py(), "zstd", asbytes=True).decode("latin-1").split("\xff"))
-                 for w, n in zip(table["words"], table["size"], strict=True)]
-        coded = pa.chunked_array(asked).combine_chunks().dictionary_encode()
-        at = np.split(coded.indices.to_numpy(), np.cumsum([len(a) for a in asked])[:-1])
-        return pa.table([table["bucket"][:1], pa.array([coded.dictionary.to_pylist()], pa.list_(pa.string())),
-                         pa.array([table["chunk"].to_pylist()], pa.list_(pa.int32())),
-                         pa.array([[i.astype(np.int32).tobytes() for i in at]], pa.list_(pa.binary()))],
-                        names=["bucket", "words", "chunks", "at"])
-
-    def spread(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = [np.array(i, np.uint32).tobytes() for i in row["ids"]]
-                for chunk, at in zip(row["chunks"], row["at"], strict=True):
-                    own = [ids[i] for i in np.frombuffer(at, np.int32).tolist()]
-                    body = b"".join(own)
-                    lengths = np.array([len(i) for i in own], np.uint32).tobytes()
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([chunk], pa.int32()), pa.array([row["bucket"]], pa.int32()),
-                        pa.array([pa.compress(lengths + body, "zstd", asbytes=True)], pa.binary()),
-                        pa.array([len(lengths) + len(body)], pa.int32())], names=["chunk", "bucket", "ids", "size"])
-
-    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        own = texts(table)
-        words = Words(own, inner, chunks)
-        merged: dict[str, bytes] = {}
-        packed = {b: (i, n) for b, i, n in zip(*(answers[c].to_pylist() for c in ("bucket", "ids", "size")), strict=True)}
-        for bucket, i, j in words.runs:
-            body, size = packed[bucket]
-            data = pa.decompress(body, size, "zstd", asbytes=True)
-            ends = (np.cumsum(np.frombuffer(data, np.uint32, j - i)) + 4 * (j - i)).tolist()
-            merged |= {k: data[a:b] for k, a, b in zip(words.keys[i:j], [4 * (j - i), *ends], ends, strict=False)}
-        ids = {stretch: b"".join(map(merged.__getitem__, parts)) for stretch, parts in words.parts.items()}
-        whole = [b"".join(map(ids.__getitem__, stretches(t))) for t in own]
-        offsets = np.cumsum([0, *[len(w) // 4 for w in whole]]).astype(np.int32)
-        return pa.table([table["doc_id"], pa.ListArray.from_arrays(
-            pa.array(offsets), pa.array(np.frombuffer(b"".join(whole), np.int32)))], names=["doc_id", "ids"])
-
-    where = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
-    dealt = docs.select("doc_id", "text", where.alias("chunk"))
-    asked = dealt.groupBy("chunk").applyInArrow(ask, "chunk int, bucket int, words binary, size int")
-    # As many partitions as buckets, however little text they hold: merging is what takes time.
-    gathered = asked.repartition(chunks, "bucket").groupBy("bucket").applyInArrow(
-        gather, "bucket int, words array<string>, chunks array<int>, at array<binary>")
-    answers = gathered.select("bucket", "chunks", "at", merge_words(F.col("words"), ranks).alias("ids")).mapInArrow(
-        spread, "chunk int, bucket int, ids binary, size int")
-    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(finish, "doc_id bigint, ids array<int>")
+    path = path or vocabulary_path()
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for i in range(0, len(batch), 1000):
+                part = batch.slice(i, 1000)
+                ids = merges(path).encode([t or "" for t in part.column("text").to_pylist()])
+                offsets = np.cumsum([0, *[len(x) // 4 for x in ids]]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(
+                    pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))], names=["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(batches, "doc_id bigint, ids array<int>")

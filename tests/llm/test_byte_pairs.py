@@ -16,17 +16,15 @@ ODD = [None, "", " ", "\n\n  x", "It's we'll  don't", "Größe 北京大学 де
 
 @pytest.fixture(scope="module")
 def library():
-    ranks = {token.encode("latin-1"): rank for token, rank in read_ranks(vocabulary_path()).items()}
-    return tiktoken.Encoding("own", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT.pattern, mergeable_ranks=read_ranks(vocabulary_path()), special_tokens={})
 
 
-@pytest.mark.parametrize("chunks", [1, 3])
-def test_ids_and_bytes_equal_those_of_the_library(spark, library, chunks):
-    draw = random.Random(chunks)
+def test_ids_and_bytes_equal_those_of_the_library(spark, library):
+    draw = random.Random(1)
     letters = "abthe  ...''s\n\t01ñéß中文а"
-    texts = ODD + ["".join(draw.choices(letters, k=draw.randrange(60))) for _ in range(300)]
+    texts = ODD + ["".join(draw.choices(letters, k=draw.randrange(60))) for _ in range(3000)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, ids string")
-    encoded = encode_texts(docs.union(docs.limit(5)), chunks=chunks)
+    encoded = encode_texts(docs.union(docs.limit(5)))
     rows = encoded.select("doc_id", "ids", decode_ids(F.col("ids")).alias("bytes")).collect()
     assert len(rows) == len(texts) + 5
     for row in rows:
