@@ -15,6 +15,7 @@ from loghours.operators import kpi as kpi_ops
 from loghours.operators import teams as team_ops
 from loghours.operators.summarize import summarize_hours
 from loghours.plans.facts import ENGINEER, TESTER, clean_frame, facts_frame, load
+from loghours.plans.store import store
 from loghours.sources.tables import LogSpec, Tables
 
 
@@ -112,7 +113,8 @@ def chart_series(spark: SparkSession, base_dir: str, testers: Sequence[str] | No
     sums = facts.groupBy("month", "tester").agg(F.sum(F.col("hours").cast(EXACT)).alias("s"))
     if testers is not None:
         sums = sums.where(F.col("tester").isin(list(testers)))
-    sums = sums.select("month", "tester", round_hours(F.col("s")).cast("double").alias("hours"))
+    # Stored, so that the grid takes no further pass over the log.
+    sums = store(spark, sums.select("month", "tester", round_hours(F.col("s")).cast("double").alias("hours")), "chart_sums")
     # Grid: months x testers of the kept rows. Both sides are distinct label lists of a
     # report (bounded by months and machine labels), so the pair grid is a report grid.
     month_list = sums.select("month").distinct()

@@ -15,9 +15,9 @@ from loghours.session import new_output_path
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "errorifexists") -> str:
-    """Write parquet; with partition columns, rows are sorted by them inside each task so a
-    task writes one file per partition value at a time."""
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    """Write parquet. With partition columns, rows are first dealt out by them: small values get
+    one file each, and a value with very many rows is split over several tasks."""
+    writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
     w = writer_df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
