@@ -17,6 +17,10 @@ import pytest
 from conftest import write_small_tables
 
 from loghours.plans import advanced, analytics, exports, logs, reports
+from loghours.plans.facts import load
+from loghours.sources.parts import log_by_file
+from loghours.sources.tables import TESTER
+from loghours.streaming import uploads
 
 DATES = {"2024-01-05": (2024, 1, 5), "2024/1/31": (2024, 1, 31), "2/29/2024": (2024, 2, 29), "2023-11-02 08:30:00": (2023, 11, 2),
          "2024-02-30": None, "2024-01-05\n": None, "45101": None, "TBD": None, "N/A": None, None: None}
@@ -34,6 +38,14 @@ FILES = {1: ("/up/a.xlsx", dt.datetime(2024, 1, 9)), 2: ("/up/b.xlsx", dt.dateti
          3: ("/up/a.xlsx", dt.datetime(2024, 4, 1)), 4: ("/up/c.xlsx", dt.datetime(2024, 4, 1))}
 
 
+def latest_log(spark, folder: str):
+    """All uploads of a folder merged into a new table."""
+    tables, table = load(spark, folder), uploads.latest_log_table(f"{folder}/latest_log")
+    log_by_file(f"{folder}/by_file", TESTER).replace(tables.tester)
+    uploads.merge_uploads(tables.files, table, uploads.clean_rows_of(spark, f"{folder}/by_file"))
+    return uploads.read_latest_log(spark, table)
+
+
 def draw(seed: int, subjects: dict, thirds: dict) -> list[tuple]:
     rng = random.Random(seed)
     rows = []
@@ -188,7 +200,7 @@ def expected() -> dict[str, tuple]:
     out["landed"] = logs.land_tester_log, [(r[0], *FILES[r[0]], *r[1:]) for r in set(TESTER_ROWS)]
     out["landed_engineer"] = logs.land_engineer_log, [(r[0], *FILES[r[0]], *r[1:]) for r in set(ENGINEER_ROWS)]
     latest = [e for e in T_KEPT if e.file_id != 1]
-    out["latest"] = lambda s, d: advanced.latest_version_tester_log(s, d).select("path", "row_seq", "file_id", "month", "hours"), [
+    out["latest"] = lambda s, d: latest_log(s, d).select("path", "row_seq", "file_id", "month", "hours"), [
         (FILES[e.file_id][0], e.seq, e.file_id, e.month, float(e.hours)) for e in latest]
     out["latest_months"] = advanced.latest_version_month_tester_hours, [
         (*k, r2(h)) for k, h in sorted(sums(shares(latest), "month", "subject").items())]
