@@ -66,11 +66,11 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         counts = sum(np.bincount(at, use, len(seq.keys)) for at, use in (
             (seq.token, learn), (seq.pair, learn), (seq.triple, learn[seq.inner]))).astype(np.int64)
         chunk = table["chunk"][0].as_py()
-        return _message([(chunk, b, _packed_keys(seq.keys[i:j]), _packed(counts[i:j]), None)
+        return _message([(chunk, b, j - i, _packed_keys(seq.keys[i:j]), _packed(counts[i:j]), None)
                          for b, i, j in bucket_runs(seq.keys, chunks)])
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [_unpacked_keys(k.as_py()) for k in table["keys"]]
+        keys = [_unpacked_keys(k.as_py(), n) for k, n in zip(table["keys"], table["n"].to_pylist(), strict=True)]
         counts = np.concatenate([_unpacked(n, len(k)) for n, k in zip(table["counts"], keys, strict=True)])
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, counts, len(every)).astype(np.int64)
@@ -78,7 +78,7 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
         # Training tokens, distinct ones; training bigrams, those that occurred once; so for trigrams.
         sums = [int(x.sum()) for x in (tokens, tokens > 0, pairs, pairs == 1, triples, triples == 1)]
         back = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])
-        return _message([(c, b, None, _packed(n), None if i else sums) for i, (c, b, n) in enumerate(zip(
+        return _message([(c, b, len(n), None, _packed(n), None if i else sums) for i, (c, b, n) in enumerate(zip(
             table["chunk"].to_pylist(), table["bucket"].to_pylist(), back, strict=True))])
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -104,7 +104,7 @@ def score_texts(docs: DataFrame, held_out: Column, chunks: int | None = None) ->
 
     return ask_corpus(
         docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")), chunks,
-        "keys binary, counts binary, sums array<bigint>", ask, answer, finish,
+        "n int, keys binary, counts binary, sums array<bigint>", ask, answer, finish,
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
         totals=F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(6)]))
 
@@ -117,28 +117,36 @@ def _followed(followed: np.ndarray, state: np.ndarray, shorter: np.ndarray, ever
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as the steps between them, whose highest bytes are mostly zero and stand
-    together, so that they pack."""
-    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-    return len(keys).to_bytes(4, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
+    """Sorted keys as the steps between them. The low five bytes of a step are random and stay as
+    they are; the high three are mostly zero and pack."""
+    steps = _by_byte(np.diff(keys, prepend=np.uint64(0)))
+    return steps[:5].tobytes() + pa.compress(steps[5:].tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked_keys(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:4], "little")
-    steps = np.frombuffer(pa.decompress(data[4:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
-    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64)[:, 0])
+def _unpacked_keys(data: bytes, n: int) -> np.ndarray:
+    steps = data[:5 * n] + pa.decompress(data[5 * n:], 3 * n, "zstd", asbytes=True)
+    return np.cumsum(_from_bytes(steps, n).view(np.uint64))
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    """Counts are mostly small and pack well."""
-    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+    """Counts are mostly small, so that their bytes pack well when equal places stand together."""
+    return pa.compress(_by_byte(counts).tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: pa.BinaryScalar, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data.as_py(), 8 * n, "zstd", asbytes=True), np.int64)
+    return _from_bytes(pa.decompress(data.as_py(), 8 * n, "zstd", asbytes=True), n)
+
+
+def _by_byte(numbers: np.ndarray) -> np.ndarray:
+    """All lowest bytes, then all second ones, and so on."""
+    return numbers.view(np.uint8).reshape(-1, 8).T
+
+
+def _from_bytes(data: bytes, n: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, n).T).view(np.int64)[:, 0]
 
 
 def _message(rows: list[tuple]) -> pa.Table:
-    types = {"chunk": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "sums": pa.list_(pa.int64())}
+    types = {"chunk": pa.int32(), "bucket": pa.int32(), "n": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "sums": pa.list_(pa.int64())}
     columns = zip(*rows, strict=True) if rows else [[]] * len(types)
     return pa.table([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
