@@ -61,20 +61,26 @@ def _is_date_format(code: str) -> bool:
     return any(ch in code for ch in "dmyhs") and "general" not in code
 
 
+def _directory(book: zipfile.ZipFile) -> tuple[ET.Element, dict[str, str]]:
+    """The workbook part and, by sheet name, where each sheet lies. Reads no sheet."""
+    wb = ET.fromstring(book.read("xl/workbook.xml"))
+    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+    sheets = {}
+    for s in wb.find("m:sheets", _NS).findall("m:sheet", _NS):
+        target = targets[s.get(_R_ID)]
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        sheets[s.get("name")] = path
+    return wb, sheets
+
+
 class _Workbook:
     def __init__(self, data: bytes):
         self.zip = zipfile.ZipFile(io.BytesIO(data))
-        wb = ET.fromstring(self.zip.read("xl/workbook.xml"))
+        wb, self.sheets = _directory(self.zip)
         pr = wb.find("m:workbookPr", _NS)
         self.epoch = dt.datetime(1904, 1, 1) if pr is not None and pr.get("date1904") in ("1", "true") \
             else dt.datetime(1899, 12, 30)
-        rels = ET.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
-        self.sheets = {}
-        for s in wb.find("m:sheets", _NS).findall("m:sheet", _NS):
-            target = targets[s.get(_R_ID)]
-            path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-            self.sheets[s.get("name")] = path
         self.strings = []
         if "xl/sharedStrings.xml" in self.zip.namelist():
             sst = ET.fromstring(self.zip.read("xl/sharedStrings.xml"))
@@ -184,8 +190,8 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist(list(of_sheet(file_id, wb, spec)), schema)
 
 
-def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.[xX][lL][sS][xX]") -> DataFrame:
-    """One row per workbook file under `folder` (recursively): file_id, path, modified_at, content.
+def list_workbooks(spark: SparkSession, folder: str | list[str], pattern: str = "*.[xX][lL][sS][xX]") -> DataFrame:
+    """One row per workbook file under `folder` (recursively; or several folders and files): file_id, path, modified_at, content.
 
     The id is a hash of path and landing time, so that a file keeps it from run to run."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
@@ -206,6 +212,22 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
         _decode, f"file_id bigint, log string, row_seq bigint, {cells}, problem string")
 
 
+def sheet_names(files: DataFrame) -> DataFrame:
+    """file_id and sheet, one row per sheet that a workbook names; none for unreadable files."""
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
+                try:
+                    _, sheets = _directory(zipfile.ZipFile(pa.BufferReader(content.as_buffer())))
+                except Exception:  # not a workbook, or cut off
+                    continue
+                found += [{"file_id": file_id, "sheet": name} for name in sheets]
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("file_id", pa.int64()), ("sheet", pa.string())]))
+
+    return files.select("file_id", "content").mapInArrow(names, "file_id bigint, sheet string")
+
+
 def log_rows(decoded: DataFrame, spec: LogSpec) -> DataFrame:
     """The raw rows of one log among decoded workbooks."""
     rows = decoded.where((F.col("log") == spec.name) & F.col("problem").isNull())

@@ -10,9 +10,11 @@ import pytest
 from conftest import ROSTER_ROWS
 from pyspark.sql import functions as F
 
-from loghours.plans.exports import reports_from_workbooks
-from loghours.sources.tables import TEAM_ROSTER_SCHEMA
-from loghours.sources.workbooks import decode_workbooks, sheet_table
+from loghours.plans.exports import first_whole_log, reports_from_workbooks
+from loghours.sources.parts import log_by_file
+from loghours.sources.tables import ENGINEER, TEAM_ROSTER_SCHEMA, TESTER
+from loghours.sources.workbooks import decode_workbooks, sheet_names, sheet_table
+from loghours.streaming import intake, uploads as kept
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -83,3 +85,44 @@ def test_one_sheet_as_a_table(uploads):
     assert table.columns == ["row_seq", *TESTER_HEAD]
     assert [tuple(r) for r in table.collect()] == [
         (5, "2024-01-05", "T1/T2", "12", "25", "Ana", "Lot A"), (7, "2024-01-05", "T1", "#N/A", "85", "Bo", None)]
+
+
+def test_the_first_whole_workbook_is_chosen(spark, uploads):
+    names = {(r.file_id, r.sheet) for r in sheet_names(uploads).collect()}
+    assert names == {(0, "Tester Hours"), (0, "Engineering Hours"), (2, "Tester Hours")}
+    # The damaged workbook 2 comes first when the whole one is number 5.
+    later = uploads.withColumn("file_id", F.when(F.col("file_id") == 0, 5).otherwise(F.col("file_id")).cast("bigint"))
+    assert first_whole_log(later, TESTER) == 5
+    assert first_whole_log(uploads.where("file_id > 0"), TESTER) is None
+
+
+def test_each_workbook_is_taken_in_once(spark, uploads, tmp_path):
+    content = {r.file_id: bytes(r.content) for r in uploads.collect()}
+    inbox, log, news = tmp_path / "inbox", str(tmp_path / "log"), str(tmp_path / "news")
+    (inbox / "may").mkdir(parents=True)
+    (inbox / "may" / "hours [1].xlsx").write_bytes(content[0])
+    (inbox / "cut.xlsx").write_bytes(content[1])
+
+    def rows():
+        return sorted(map(repr, log_by_file(log, TESTER).read(spark).collect() + log_by_file(log, ENGINEER).read(spark).collect()))
+
+    def files():
+        return {str(f): f.stat().st_mtime_ns for f in (tmp_path / "log").rglob("*.parquet")}
+
+    assert intake.take_in_workbooks(spark, str(inbox), log, news, batch=1) == 2
+    first = rows()
+    assert len(first) == 3
+    assert [r.problem for r in intake.problems_table(log).read(spark).where("log is null").collect()] == ["unreadable: BadZipFile"]
+    assert intake.take_in_workbooks(spark, str(inbox), log, news) == 0
+    # A run that had stopped before announcing anything takes the same files again.
+    assert intake.take_in_workbooks(spark, str(inbox), log, str(tmp_path / "again")) == 2
+    assert rows() == first
+
+    stored = files()
+    (inbox / "new.xlsx").write_bytes(content[0])
+    assert intake.take_in_workbooks(spark, str(inbox), log, news) == 1
+    assert len(rows()) == 6 and stored.items() <= files().items()
+
+    table = kept.latest_log_table(str(tmp_path / "latest"))
+    kept.follow_uploads(spark, news, table, kept.clean_rows_of(spark, log), str(tmp_path / "progress"))
+    assert sorted(r.path.rsplit("/", 1)[1] for r in kept.read_latest_log(spark, table).collect()) == ["hours [1].xlsx"] * 2 + ["new.xlsx"] * 2
