@@ -1,16 +1,24 @@
 """Column expressions shared by the operators: text rules, parsing, exact sums, calendar."""
 
 from loghours.functions.numbers import (
+    AMOUNT,
     EXACT,
+    amount,
+    amount_text,
+    amount_value,
     days_in_month,
     exact_sum,
     hours_text,
     hours_value,
+    is_positive,
     month_label,
     month_start,
     months_between_labels,
     round_hours,
+    share_amount,
+    sum_amounts,
     to6,
+    with_large,
     zero_if_null,
 )
 from loghours.functions.parse import is_plain_number, parse_hours, parse_work_date
@@ -27,10 +35,14 @@ from loghours.functions.text import (
 )
 
 __all__ = [
+    "AMOUNT",
     "EXACT",
     "MISSING_MARKERS",
     "UNKNOWN",
     "WHITESPACE",
+    "amount",
+    "amount_text",
+    "amount_value",
     "clean_note",
     "days_in_month",
     "exact_sum",
@@ -38,6 +50,7 @@ __all__ = [
     "hours_text",
     "hours_value",
     "is_plain_number",
+    "is_positive",
     "month_label",
     "month_start",
     "months_between_labels",
@@ -45,9 +58,12 @@ __all__ = [
     "parse_hours",
     "parse_work_date",
     "round_hours",
+    "share_amount",
     "split_labels",
     "strip_ws",
+    "sum_amounts",
     "to6",
+    "with_large",
     "yields_unknown",
     "zero_if_null",
 ]

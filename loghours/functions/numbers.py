@@ -4,6 +4,10 @@ Shares such as thirds put many sums on a rounding tie, where the order of floati
 addition would decide the result, and Spark adds in partition order. Every sum here is
 therefore taken over a fixed-scale decimal, which is associative: the same rows give
 the same total on any partitioning and cluster size.
+
+Hours are cells that people type, so a slip can name a number too large for that decimal. An
+amount keeps such cells apart: it is a struct of an exact decimal, which all ordinary cells
+add up in, and a double for the few large ones, null where there are none.
 """
 
 from __future__ import annotations
@@ -23,6 +27,54 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum(c.cast(EXACT))
 
 
+# Cells from here on go to an amount's `large` part. A million just below it still fit the decimal.
+LARGE = 1e18
+AMOUNT = f"struct<exact: {EXACT}, large: double>"
+
+
+def amount(c: Column | str) -> Column:
+    """The amount of one cell of hours, a double."""
+    c = F.col(c) if isinstance(c, str) else c
+    is_large = F.abs(c) >= LARGE
+    return _amount(F.when(is_large, F.lit(0.0)).otherwise(c).cast(EXACT), F.when(is_large, c))
+
+
+def sum_amounts(c: Column | str) -> Column:
+    """Aggregate: the sum of amounts; null ones do not count, and without any it is 0."""
+    c = F.col(c) if isinstance(c, str) else c
+    return _amount(zero_if_null(F.sum(c["exact"])), F.sum(c["large"]))
+
+
+def share_amount(c: Column, n: Column) -> Column:
+    """One of `n` equal shares of an amount."""
+    return _amount((c["exact"] / n).cast(EXACT), c["large"] / n)
+
+
+def amount_value(c: Column) -> Column:
+    """An amount rounded once to 2 decimals with ties to even, as a double."""
+    return with_large(round_hours(c["exact"]), c)
+
+
+def amount_text(c: Column) -> Column:
+    """An amount written with exactly two decimals and no thousands separator."""
+    return F.when(c["large"].isNull(), hours_text(c["exact"])).otherwise(
+        F.call_function("format_number", amount_value(c), F.lit("0.00")))
+
+
+def is_positive(c: Column) -> Column:
+    """Whether an amount, to 6 decimals, is above 0."""
+    return with_large(to6(c["exact"]), c) > 0
+
+
+def with_large(exact: Column, c: Column) -> Column:
+    """`exact`, worked out from the exact part of amount `c`, plus its large part, as a double."""
+    return exact.cast("double") + F.coalesce(c["large"], F.lit(0.0))
+
+
+def _amount(exact: Column, large: Column) -> Column:
+    return F.struct(exact.alias("exact"), large.alias("large"))
+
+
 def to6(c: Column) -> Column:
     """An exact sum rounded to 6 decimals: the precision used for comparisons."""
     return F.round(c, 6)

@@ -20,8 +20,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loghours.functions import EXACT, clean_note, hours_text, round_hours, to6
+from loghours.functions import amount, amount_text, amount_value, clean_note, is_positive, sum_amounts
 from loghours.operators.teams import CSO, GCHIP, TEAM_ORDER, UNASSIGNED
 
 
@@ -80,8 +81,8 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
                     hours_name: str = "hours") -> DataFrame:
     """A report over allocated facts.
 
-    facts: columns keys, hours, task_details, and `seen` (see first_seen); `team` too
-        unless sectioned is False.
+    facts: columns keys, hours (doubles, or amounts that were summed before), task_details,
+        and `seen` (see first_seen); `team` too unless sectioned is False.
     breakdown: add 'Total: H hrs' plus a line per team whose subtotal (exact to 6
         decimals) is above 0.
     sectioned: task lists in per-team sections (CSO, Gchip, Other / Unassigned); else
@@ -95,7 +96,7 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
     inner_keys = keys + (["team"] if by_team and "team" not in keys else []) + ["task_details"]
 
     level1 = facts.groupBy(*inner_keys).agg(
-        F.sum(F.col("hours").cast(EXACT)).alias("__h"),
+        sum_amounts(_amounts(facts)).alias("__h"),
         F.min("seen").alias("__seen"),
     )
     note = clean_note("task_details")
@@ -105,8 +106,8 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
         F.when(note.isNotNull(), F.struct(F.col("__seen").alias("seen"), note.alias("note")))))
     part_keys = [*keys, "team"] if sectioned and "team" not in keys else keys
     parts = level1.groupBy(*part_keys).agg(
-        F.sum("__h").alias("__h"), notes.alias("__notes"),
-        *[F.sum(F.when(F.col("team") == t, F.col("__h"))).alias(f"__part{i}")
+        sum_amounts("__h").alias("__h"), notes.alias("__notes"),
+        *[sum_amounts(F.when(F.col("team") == t, F.col("__h"))).alias(f"__part{i}")
           for i, (t, _) in enumerate(BREAKDOWN_LINES) if breakdown])
     text = F.nullif(_bullets(F.col("__notes")), F.lit(""))
     if sectioned:
@@ -118,15 +119,15 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
     else:
         sections = [F.max(F.when(F.col("team") == t, F.col("__text"))) for t in TEAM_ORDER]
         groups = parts.groupBy(*keys).agg(
-            F.sum("__h").alias("__total"), F.concat_ws(SECTION_SEPARATOR, *sections).alias("__text"),
-            *[F.sum(f"__part{i}").alias(f"__part{i}") for i in range(len(BREAKDOWN_LINES)) if breakdown])
+            sum_amounts("__h").alias("__total"), F.concat_ws(SECTION_SEPARATOR, *sections).alias("__text"),
+            *[sum_amounts(f"__part{i}").alias(f"__part{i}") for i in range(len(BREAKDOWN_LINES)) if breakdown])
 
-    out = [*keys, round_hours(F.col("__total")).cast("double").alias(hours_name)]
+    out = [*keys, amount_value(F.col("__total")).alias(hours_name)]
     if breakdown:
-        lines = [F.concat(F.lit(w.total + ": "), hours_text(F.col("__total")), F.lit(" hrs"))]
+        lines = [F.concat(F.lit(w.total + ": "), amount_text(F.col("__total")), F.lit(" hrs"))]
         for i, (_, prefix) in enumerate(BREAKDOWN_LINES):
             part = F.col(f"__part{i}")
-            lines.append(F.when(to6(part) > 0, F.concat(F.lit(prefix), hours_text(part), F.lit(" hrs"))))
+            lines.append(F.when(is_positive(part), F.concat(F.lit(prefix), amount_text(part), F.lit(" hrs"))))
         out.append(F.concat_ws("\n", *lines).alias("breakdown"))
     out.append(F.coalesce(F.nullif("__text", F.lit("")), F.lit(w.no_details)).alias("task_details"))
     report = groups.select(*out)
@@ -149,18 +150,13 @@ def plain_task_list(facts: DataFrame, keys: Sequence[str], locale: str = "en") -
 
 def team_subtotals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Total hours and the CSO, Gchip and Other / Unassigned parts of each group, as numbers."""
-    def part(team: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("team") == team, F.col("hours").cast(EXACT))),
-                          F.lit(0).cast(EXACT))
+    hours = _amounts(facts)
+    parts = {"total_hours": hours} | {
+        name: F.when(F.col("team") == team, hours)
+        for name, team in (("cso_hours", CSO), ("gchip_hours", GCHIP), ("other_hours", UNASSIGNED))}
+    sums = facts.groupBy(*keys).agg(*[sum_amounts(c).alias(name) for name, c in parts.items()])
+    return sums.select(*keys, *[amount_value(F.col(name)).alias(name) for name in parts])
 
-    agg = facts.groupBy(*keys).agg(
-        F.sum(F.col("hours").cast(EXACT)).alias("t"), part(CSO).alias("c"),
-        part(GCHIP).alias("g"), part(UNASSIGNED).alias("o"),
-    )
-    return agg.select(
-        *keys,
-        round_hours(F.col("t")).cast("double").alias("total_hours"),
-        round_hours(F.col("c")).cast("double").alias("cso_hours"),
-        round_hours(F.col("g")).cast("double").alias("gchip_hours"),
-        round_hours(F.col("o")).cast("double").alias("other_hours"),
-    )
+
+def _amounts(facts: DataFrame) -> Column:
+    return F.col("hours") if isinstance(facts.schema["hours"].dataType, StructType) else amount("hours")
