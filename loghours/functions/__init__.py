@@ -4,19 +4,22 @@ from loghours.functions.numbers import (
     AMOUNT,
     EXACT,
     amount,
+    amount_descending,
     amount_text,
+    amount_to6,
+    amount_unrounded,
     amount_value,
     days_in_month,
-    exact_sum,
+    hours_of,
     hours_text,
     hours_value,
-    is_positive,
     month_label,
     month_start,
     months_between_labels,
     round_hours,
     share_amount,
     sum_amounts,
+    sum_hours,
     to6,
     with_large,
     zero_if_null,
@@ -41,16 +44,18 @@ __all__ = [
     "UNKNOWN",
     "WHITESPACE",
     "amount",
+    "amount_descending",
     "amount_text",
+    "amount_to6",
+    "amount_unrounded",
     "amount_value",
     "clean_note",
     "days_in_month",
-    "exact_sum",
     "fold_label",
+    "hours_of",
     "hours_text",
     "hours_value",
     "is_plain_number",
-    "is_positive",
     "month_label",
     "month_start",
     "months_between_labels",
@@ -62,6 +67,7 @@ __all__ = [
     "split_labels",
     "strip_ws",
     "sum_amounts",
+    "sum_hours",
     "to6",
     "with_large",
     "yields_unknown",

@@ -12,8 +12,9 @@ add up in, and a double for the few large ones, null where there are none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Fixed-point type for summing hour shares: 14 decimals keep a third exact far past
 # the 6 decimals that comparisons use; 24 integer digits leave room for any real total and
@@ -21,12 +22,6 @@ from pyspark.sql import functions as F
 EXACT = "decimal(38,14)"
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of hours (decimal); null when there are no rows."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(EXACT))
-
-
 # Cells from here on go to an amount's `large` part. A million just below it still fit the decimal.
 LARGE = 1e18
 AMOUNT = f"struct<exact: {EXACT}, large: double>"
@@ -39,10 +34,21 @@ def amount(c: Column | str) -> Column:
     return _amount(F.when(is_large, F.lit(0.0)).otherwise(c).cast(EXACT), F.when(is_large, c))
 
 
-def sum_amounts(c: Column | str) -> Column:
+def sum_amounts(c: Column | str, over: WindowSpec | None = None) -> Column:
     """Aggregate: the sum of amounts; null ones do not count, and without any it is 0."""
     c = F.col(c) if isinstance(c, str) else c
-    return _amount(zero_if_null(F.sum(c["exact"])), F.sum(c["large"]))
+    exact, large = (s if over is None else s.over(over) for s in (F.sum(c["exact"]), F.sum(c["large"])))
+    return _amount(zero_if_null(exact), large)
+
+
+def hours_of(df: DataFrame) -> Column:
+    """The column `hours` as amounts, be they single cells or sums of earlier cells."""
+    return F.col("hours") if isinstance(df.schema["hours"].dataType, StructType) else amount("hours")
+
+
+def sum_hours(c: Column | str = "hours") -> Column:
+    """Aggregate: the amount of many cells of hours."""
+    return sum_amounts(amount(c))
 
 
 def share_amount(c: Column, n: Column) -> Column:
@@ -52,7 +58,7 @@ def share_amount(c: Column, n: Column) -> Column:
 
 def amount_value(c: Column) -> Column:
     """An amount rounded once to 2 decimals with ties to even, as a double."""
-    return with_large(round_hours(c["exact"]), c)
+    return with_large(hours_value(c["exact"]), c)
 
 
 def amount_text(c: Column) -> Column:
@@ -61,9 +67,19 @@ def amount_text(c: Column) -> Column:
         F.call_function("format_number", amount_value(c), F.lit("0.00")))
 
 
-def is_positive(c: Column) -> Column:
-    """Whether an amount, to 6 decimals, is above 0."""
-    return with_large(to6(c["exact"]), c) > 0
+def amount_to6(c: Column) -> Column:
+    """An amount rounded to 6 decimals, the precision used for comparisons, as a double."""
+    return with_large(to6(c["exact"]), c)
+
+
+def amount_unrounded(c: Column) -> Column:
+    """An amount as a double."""
+    return with_large(c["exact"], c)
+
+
+def amount_descending(c: Column) -> tuple[Column, Column]:
+    """Keys that put the largest amount first and tie those equal to 6 decimals."""
+    return -F.coalesce(c["large"], F.lit(0.0)), -to6(c["exact"])
 
 
 def with_large(exact: Column, c: Column) -> Column:
@@ -72,7 +88,7 @@ def with_large(exact: Column, c: Column) -> Column:
 
 
 def _amount(exact: Column, large: Column) -> Column:
-    return F.struct(exact.alias("exact"), large.alias("large"))
+    return F.named_struct(F.lit("exact"), exact, F.lit("large"), large)
 
 
 def to6(c: Column) -> Column:

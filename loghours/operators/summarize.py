@@ -20,9 +20,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from loghours.functions import amount, amount_text, amount_value, clean_note, is_positive, sum_amounts
+from loghours.functions import (
+    amount_text,
+    amount_to6,
+    amount_value,
+    clean_note,
+    hours_of,
+    sum_amounts,
+)
 from loghours.operators.teams import CSO, GCHIP, TEAM_ORDER, UNASSIGNED
 
 
@@ -96,7 +102,7 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
     inner_keys = keys + (["team"] if by_team and "team" not in keys else []) + ["task_details"]
 
     level1 = facts.groupBy(*inner_keys).agg(
-        sum_amounts(_amounts(facts)).alias("__h"),
+        sum_amounts(hours_of(facts)).alias("__h"),
         F.min("seen").alias("__seen"),
     )
     note = clean_note("task_details")
@@ -127,7 +133,7 @@ def summarize_hours(facts: DataFrame, keys: Sequence[str], *, breakdown: bool =
         lines = [F.concat(F.lit(w.total + ": "), amount_text(F.col("__total")), F.lit(" hrs"))]
         for i, (_, prefix) in enumerate(BREAKDOWN_LINES):
             part = F.col(f"__part{i}")
-            lines.append(F.when(is_positive(part), F.concat(F.lit(prefix), amount_text(part), F.lit(" hrs"))))
+            lines.append(F.when(amount_to6(part) > 0, F.concat(F.lit(prefix), amount_text(part), F.lit(" hrs"))))
         out.append(F.concat_ws("\n", *lines).alias("breakdown"))
     out.append(F.coalesce(F.nullif("__text", F.lit("")), F.lit(w.no_details)).alias("task_details"))
     report = groups.select(*out)
@@ -150,13 +156,9 @@ def plain_task_list(facts: DataFrame, keys: Sequence[str], locale: str = "en") -
 
 def team_subtotals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Total hours and the CSO, Gchip and Other / Unassigned parts of each group, as numbers."""
-    hours = _amounts(facts)
+    hours = hours_of(facts)
     parts = {"total_hours": hours} | {
         name: F.when(F.col("team") == team, hours)
         for name, team in (("cso_hours", CSO), ("gchip_hours", GCHIP), ("other_hours", UNASSIGNED))}
     sums = facts.groupBy(*keys).agg(*[sum_amounts(c).alias(name) for name, c in parts.items()])
     return sums.select(*keys, *[amount_value(F.col(name)).alias(name) for name in parts])
-
-
-def _amounts(facts: DataFrame) -> Column:
-    return F.col("hours") if isinstance(facts.schema["hours"].dataType, StructType) else amount("hours")

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loghours.functions import (
-    EXACT,
     UNKNOWN,
+    amount_unrounded,
+    amount_value,
     clean_note,
     days_in_month,
-    exact_sum,
-    hours_value,
     month_start,
-    round_hours,
     split_labels,
+    sum_amounts,
+    sum_hours,
 )
 from loghours.operators.allocate import allocate
 from loghours.operators.clean import clean_log
@@ -56,10 +56,11 @@ def approx_top_testers_by_month(spark: SparkSession, base_dir: str, min_share: f
     task to one row per pair), so the only tolerance used is on the share threshold.
     """
     facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], months=months, team=False)
-    agg = facts.groupBy("month", "tester").agg(F.sum(F.col("hours").cast(EXACT)).alias("s"))
-    total = F.sum("s").over(Window.partitionBy("month"))
-    share = F.when(total != 0, F.col("s").cast("double") / total.cast("double"))
-    return agg.select("month", "tester", F.col("s").cast("double").alias("hours"), share.alias("share")) \
+    agg = facts.groupBy("month", "tester").agg(sum_hours().alias("s"))
+    total = amount_unrounded(sum_amounts("s", Window.partitionBy("month")))
+    hours = amount_unrounded(F.col("s"))
+    share = F.when(total != 0, hours / total)
+    return agg.select("month", "tester", hours.alias("hours"), share.alias("share")) \
         .where(F.col("share") >= min_share).select("month", "tester", "hours").orderBy("month", "tester")
 
 
@@ -90,7 +91,7 @@ def tester_hours_forecast(spark: SparkSession, base_dir: str, horizon: int = 3,
     """
     facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], team=False).where(F.col("tester") != UNKNOWN)
     number = F.year(month_start("month")) * 12 + F.month(month_start("month")) - 1
-    monthly = facts.groupBy("tester", "month").agg(F.sum(F.col("hours").cast(EXACT)).cast("double").alias("y"))
+    monthly = facts.groupBy("tester", "month").agg(amount_unrounded(sum_hours()).alias("y"))
     monthly = monthly.select("tester", number.alias("t"), "y")
     monthly = monthly.withColumn("last", monthly.agg(F.max("t")).scalar()).withColumn("x", F.col("t") - F.col("last"))
 
@@ -170,7 +171,7 @@ def latest_version_month_tester_hours(spark: SparkSession, base_dir: str) -> Dat
     tables = load(spark, base_dir)
     latest = latest_versions(tables.files.where(F.col("path").isNotNull())).select("file_id")
     rows = clean_log(tables.tester.join(latest, "file_id", "left_semi"), TESTER)
-    return allocate(rows, ["tester"]).groupBy("month", "tester").agg(hours_value(exact_sum("hours")).alias("hours")).orderBy(
+    return allocate(rows, ["tester"]).groupBy("month", "tester").agg(amount_value(sum_hours()).alias("hours")).orderBy(
         "month", "tester")
 
 

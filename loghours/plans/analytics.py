@@ -13,16 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loghours.functions import (
-    EXACT,
     UNKNOWN,
+    amount,
+    amount_descending,
+    amount_to6,
+    amount_unrounded,
+    amount_value,
     clean_note,
     days_in_month,
     fold_label,
     month_label,
     month_start,
     months_between_labels,
-    round_hours,
-    to6,
+    sum_amounts,
+    sum_hours,
 )
 from loghours.operators.clean import distinct_sheet_rows
 from loghours.operators.joins import join_lookup
@@ -35,35 +39,22 @@ from loghours.plans.store import store
 from loghours.sources.tables import Tables
 
 
-def _zero() -> Column:
-    return F.lit(0).cast(EXACT)
-
-
-def _exact(c: str = "hours") -> Column:
-    return F.col(c).cast(EXACT)
-
-
-def _h(c: Column) -> Column:
-    """An exact sum as reported hours: rounded once to 2 decimals, ties to even."""
-    return round_hours(c).cast("double")
-
-
 def _side_by_side(tables: Tables, keys: Sequence[str], months=None, team: bool = False) -> DataFrame:
     """Tagged union of tester and engineering facts allocated only on `keys` dimensions.
 
-    Columns: keys, [team], month, log ('t' or 'e'), hours (decimal).
+    Columns: keys, [team], month, log ('t' or 'e'), hours (an amount).
     """
     parts = []
     for spec, tag in ((TESTER, "t"), (ENGINEER, "e")):
         dims = [k for k in keys if k in spec.dims]
         f = facts_frame(tables, spec, dims=dims, months=months, team=team or "team" in keys)
         cols = list(dict.fromkeys([*keys, *(["team"] if team else []), "month"]))
-        parts.append(f.select(*cols, F.lit(tag).alias("log"), _exact().alias("hours")))
+        parts.append(f.select(*cols, F.lit(tag).alias("log"), amount("hours").alias("hours")))
     return parts[0].unionByName(parts[1])
 
 
 def _log_sum(tag: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("log") == tag, F.col("hours"))), _zero())
+    return sum_amounts(F.when(F.col("log") == tag, F.col("hours")))
 
 
 def team_subtotals(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
@@ -83,9 +74,9 @@ def engineer_tester_crosscheck(spark: SparkSession, base_dir: str, months=None)
     """Per month and machine: machine hours beside the engineering hours logged against it."""
     both = _side_by_side(load(spark, base_dir), ["month", "tester"], months)
     agg = both.groupBy("month", "tester").agg(_log_sum("t").alias("m"), _log_sum("e").alias("e"))
-    ratio = F.when(to6(F.col("m")) != 0, F.col("e").cast("double") / F.col("m").cast("double"))
-    return agg.select("month", "tester", _h(F.col("m")).alias("machine_hours"),
-                      _h(F.col("e")).alias("engineer_hours"),
+    ratio = F.when(amount_to6(F.col("m")) != 0, amount_unrounded(F.col("e")) / amount_unrounded(F.col("m")))
+    return agg.select("month", "tester", amount_value(F.col("m")).alias("machine_hours"),
+                      amount_value(F.col("e")).alias("engineer_hours"),
                       ratio.alias("engineer_per_machine_hour")).orderBy("month", "tester")
 
 
@@ -93,8 +84,8 @@ def team_month_hours(spark: SparkSession, base_dir: str, months=None) -> DataFra
     """Tester and engineering hours per month and team, side by side."""
     both = _side_by_side(load(spark, base_dir), ["month", "team"], months)
     agg = both.groupBy("month", "team").agg(_log_sum("t").alias("t"), _log_sum("e").alias("e"))
-    return agg.select("month", "team", _h(F.col("t")).alias("tester_hours"),
-                      _h(F.col("e")).alias("engineer_hours")).orderBy("month", "team")
+    return agg.select("month", "team", amount_value(F.col("t")).alias("tester_hours"),
+                      amount_value(F.col("e")).alias("engineer_hours")).orderBy("month", "team")
 
 
 def requestor_month_hours(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
@@ -102,8 +93,8 @@ def requestor_month_hours(spark: SparkSession, base_dir: str, months=None) -> Da
     both = _side_by_side(load(spark, base_dir), ["month", "requestor"], months, team=True)
     agg = both.groupBy("month", "requestor").agg(
         F.first("team").alias("team"), _log_sum("t").alias("t"), _log_sum("e").alias("e"))
-    return agg.select("month", "requestor", "team", _h(F.col("t")).alias("tester_hours"),
-                      _h(F.col("e")).alias("engineer_hours")).orderBy("month", "requestor")
+    return agg.select("month", "requestor", "team", amount_value(F.col("t")).alias("tester_hours"),
+                      amount_value(F.col("e")).alias("engineer_hours")).orderBy("month", "requestor")
 
 
 def unassigned_requestor_hours(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
@@ -112,12 +103,12 @@ def unassigned_requestor_hours(spark: SparkSession, base_dir: str, months=None)
     agg = (
         both.where(F.col("team") == UNASSIGNED)
         .groupBy("requestor")
-        .agg(_log_sum("t").alias("t"), _log_sum("e").alias("e"),
+        .agg(_log_sum("t").alias("t"), _log_sum("e").alias("e"), sum_amounts("hours").alias("both"),
              F.countDistinct("month").alias("months_active"))
     )
     return agg.select(
-        "requestor", _h(F.col("t")).alias("tester_hours"), _h(F.col("e")).alias("engineer_hours"),
-        _h(F.col("t") + F.col("e")).alias("total_hours"), F.col("months_active").cast("bigint"),
+        "requestor", amount_value(F.col("t")).alias("tester_hours"), amount_value(F.col("e")).alias("engineer_hours"),
+        amount_value(F.col("both")).alias("total_hours"), F.col("months_active").cast("bigint"),
     ).orderBy(F.col("total_hours").desc(), F.col("requestor").asc())
 
 
@@ -129,41 +120,41 @@ def requestor_label_variants(spark: SparkSession, base_dir: str, months=None) ->
     per_token = per_token.withColumn("folded", fold_label("requestor"))
     w = Window.partitionBy("folded")
     variants = per_token.withColumn("n", F.count(F.lit(1)).over(w)).where(F.col("n") >= 2)
-    return variants.select("folded", "requestor", "team", _h(F.col("t")).alias("tester_hours"),
-                           _h(F.col("e")).alias("engineer_hours")).orderBy("folded", "requestor")
+    return variants.select("folded", "requestor", "team", amount_value(F.col("t")).alias("tester_hours"),
+                           amount_value(F.col("e")).alias("engineer_hours")).orderBy("folded", "requestor")
 
 
 def temperature_mix_by_tester(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
     """Each machine's hours per test temperature, with the temperature's share."""
     facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester", "temperature"], months=months,
                         team=False)
-    agg = facts.groupBy("tester", "temperature").agg(F.sum(_exact()).alias("s"))
-    total = F.sum("s").over(Window.partitionBy("tester"))
-    share = F.when(to6(total) != 0, F.col("s").cast("double") / total.cast("double"))
-    return agg.select("tester", "temperature", _h(F.col("s")).alias("hours"),
+    agg = facts.groupBy("tester", "temperature").agg(sum_hours().alias("s"))
+    total = sum_amounts("s", Window.partitionBy("tester"))
+    share = F.when(amount_to6(total) != 0, amount_unrounded(F.col("s")) / amount_unrounded(total))
+    return agg.select("tester", "temperature", amount_value(F.col("s")).alias("hours"),
                       share.alias("share")).orderBy("tester", "temperature")
 
 
 def tester_monthly_utilization(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
     """How busy each machine was each month: allocated hours against the month's hours."""
     facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], months=months, team=False)
-    agg = facts.groupBy("month", "tester").agg(F.sum(_exact()).alias("s"))
+    agg = facts.groupBy("month", "tester").agg(sum_hours().alias("s"))
     available = (days_in_month("month") * 24).cast("double")
-    return agg.select("month", "tester", _h(F.col("s")).alias("hours"),
+    return agg.select("month", "tester", amount_value(F.col("s")).alias("hours"),
                       available.alias("hours_available"),
-                      (F.col("s").cast("double") / available).alias("utilization")).orderBy("month", "tester")
+                      (amount_unrounded(F.col("s")) / available).alias("utilization")).orderBy("month", "tester")
 
 
 def engineer_monthly_load(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
     """Each engineer's monthly hours and how many machines, requestors and entries they span."""
     facts = facts_frame(load(spark, base_dir), ENGINEER, months=months, team=False)
     agg = facts.groupBy("month", "engineer").agg(
-        F.sum(_exact()).alias("s"),
+        sum_hours().alias("s"),
         F.countDistinct("tester").alias("testers"),
         F.countDistinct("requestor").alias("requestors"),
         F.countDistinct("file_id", "row_seq").alias("entries"),
     )
-    return agg.select("month", "engineer", _h(F.col("s")).alias("hours"),
+    return agg.select("month", "engineer", amount_value(F.col("s")).alias("hours"),
                       F.col("testers").cast("bigint"), F.col("requestors").cast("bigint"),
                       F.col("entries").cast("bigint")).orderBy("month", "engineer")
 
@@ -174,19 +165,19 @@ def overbooked_tester_days(spark: SparkSession, base_dir: str, limit: float = 24
     agg = (
         facts.where(F.col("tester") != UNKNOWN)
         .groupBy(F.to_date("work_date").alias("day"), "tester")
-        .agg(F.sum(_exact()).alias("s"), F.countDistinct("file_id", "row_seq").alias("entries"))
+        .agg(sum_hours().alias("s"), F.countDistinct("file_id", "row_seq").alias("entries"))
     )
-    return agg.where(to6(F.col("s")) > F.lit(limit)).select(
-        "day", "tester", _h(F.col("s")).alias("hours"), F.col("entries").cast("bigint")
+    return agg.where(amount_to6(F.col("s")) > F.lit(limit)).select(
+        "day", "tester", amount_value(F.col("s")).alias("hours"), F.col("entries").cast("bigint")
     ).orderBy("day", "tester")
 
 
 def tester_ranking(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
     """All machines ranked by allocated tester hours; rank 1 is the busiest machine."""
     facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], months=months, team=False)
-    agg = facts.groupBy("tester").agg(F.sum(_exact()).alias("s"))
-    agg = agg.select("tester", _h(F.col("s")).alias("hours"), to6(F.col("s")).alias("s6"))
-    ranked = rank_by(agg, [F.col("s6").desc(), F.col("tester").asc()])
+    agg = facts.groupBy("tester").agg(sum_hours().alias("s"))
+    agg = agg.select("tester", amount_value(F.col("s")).alias("hours"), "s")
+    ranked = rank_by(agg, [*amount_descending(F.col("s")), F.col("tester")])
     return ranked.select("tester", "hours", "rank").orderBy("rank")
 
 
@@ -197,9 +188,9 @@ def hours_by_task_note(spark: SparkSession, base_dir: str, months=None) -> DataF
         facts.withColumn("note", clean_note("task_details"))
         .where(F.col("note").isNotNull())
         .groupBy("team", "note")
-        .agg(F.sum(_exact()).alias("s"), F.countDistinct("file_id", "row_seq").alias("entries"))
+        .agg(sum_hours().alias("s"), F.countDistinct("file_id", "row_seq").alias("entries"))
     )
-    return agg.select("team", "note", _h(F.col("s")).alias("hours"),
+    return agg.select("team", "note", amount_value(F.col("s")).alias("hours"),
                       F.col("entries").cast("bigint")).orderBy(F.col("hours").desc(), "team", "note")
 
 
@@ -222,10 +213,10 @@ def late_entries(spark: SparkSession, base_dir: str, min_lag: int = 2) -> DataFr
 def month_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each month's tester total grew with each arrival month, until it settled."""
     rows = _arrivals(load(spark, base_dir))
-    agg = rows.groupBy("month", "arrival_month").agg(F.sum(_exact()).alias("s"))
+    agg = rows.groupBy("month", "arrival_month").agg(sum_hours().alias("s"))
     w = Window.partitionBy("month").orderBy("arrival_month").rowsBetween(Window.unboundedPreceding, 0)
-    return agg.select("month", "arrival_month", _h(F.col("s")).alias("added_hours"),
-                      _h(F.sum("s").over(w)).alias("cumulative_hours")).orderBy("month", "arrival_month")
+    return agg.select("month", "arrival_month", amount_value(F.col("s")).alias("added_hours"),
+                      amount_value(sum_amounts("s", w)).alias("cumulative_hours")).orderBy("month", "arrival_month")
 
 
 def repeated_entries_across_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,10 +237,10 @@ def late_entry_share_by_month(spark: SparkSession, base_dir: str, min_lag: int =
     greatest lag seen, which tells how long a month stays open."""
     rows = _arrivals(load(spark, base_dir)).withColumn("lag", months_between_labels("month", "arrival_month"))
     agg = rows.groupBy("month").agg(
-        F.sum(_exact()).alias("s"), F.coalesce(F.sum(F.when(F.col("lag") >= min_lag, _exact())), _zero()).alias("late"),
+        sum_hours().alias("s"), sum_amounts(F.when(F.col("lag") >= min_lag, amount("hours"))).alias("late"),
         F.max("lag").alias("last_lag_months"))
-    share = F.when(F.col("s") != 0, F.col("late").cast("double") / F.col("s").cast("double"))
-    return agg.select("month", _h(F.col("s")).alias("hours"), _h(F.col("late")).alias("late_hours"),
+    share = F.when(amount_unrounded(F.col("s")) != 0, amount_unrounded(F.col("late")) / amount_unrounded(F.col("s")))
+    return agg.select("month", amount_value(F.col("s")).alias("hours"), amount_value(F.col("late")).alias("late_hours"),
                       share.alias("late_share"), "last_lag_months").orderBy("month")
 
 
@@ -257,8 +248,8 @@ def tester_idle_days(spark: SparkSession, base_dir: str, months=None) -> DataFra
     """The days of every month on which each machine logged no hours, also for machines
     without any entry in that month."""
     facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], months=months, team=False)
-    days = facts.groupBy("tester", "month", F.to_date("work_date").alias("day")).agg(F.sum(_exact()).alias("s"))
-    busy = days.groupBy("tester", "month").agg(F.collect_list(F.when(to6(F.col("s")) > 0, F.col("day"))).alias("busy"))
+    days = facts.groupBy("tester", "month", F.to_date("work_date").alias("day")).agg(sum_hours().alias("s"))
+    busy = days.groupBy("tester", "month").agg(F.collect_list(F.when(amount_to6(F.col("s")) > 0, F.col("day"))).alias("busy"))
     busy = store(spark, busy, "busy_days")
     # Every machine with every month is what the result lists.
     testers = busy.where(F.col("tester") != UNKNOWN).select("tester").distinct()

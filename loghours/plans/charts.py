@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loghours.functions import exact_sum, hours_value, split_labels
+from loghours.functions import amount_value, split_labels, sum_amounts, sum_hours
 from loghours.operators.ranking import rank_by
 from loghours.operators.teams import assign_team
 from loghours.plans.facts import ENGINEER, TESTER, clean_frame, load
@@ -39,7 +39,7 @@ def _label_sums(rows: DataFrame, spec) -> DataFrame:
         month = F.col("month") if monthly else F.lit(None).cast("string")
         points.append(F.transform(names, _point(title, month, F.size(names))))
     return rows.select(F.inline(F.concat(*points))).groupBy("title", "month", "label").agg(
-        exact_sum("hours").alias("hours")).select(F.lit(TITLES[spec.name]).alias("log"), "*")
+        sum_hours().alias("hours")).select(F.lit(TITLES[spec.name]).alias("log"), "*")
 
 
 def dashboard_chart_series(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
@@ -58,7 +58,7 @@ def dashboard_chart_series(spark: SparkSession, base_dir: str, months=None) -> D
     points = assign_team(sums, tables.roster, "label").select(
         "log", "month", "hours", F.inline(F.when(is_requestor, F.array(own, team)).otherwise(F.array(own))))
     points = store(spark, points.groupBy(F.concat("log", "title").alias("chart"), "month", "label").agg(
-        hours_value(F.sum("hours")).alias("hours")), "chart_points")
+        amount_value(sum_amounts("hours")).alias("hours")), "chart_points")
 
     totals = rank_by(points.where(F.col("month").isNull()).select("chart", "label", "hours"),
                      [F.col("chart"), F.col("hours").desc(), F.col("label")])

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loghours.functions import (
-    EXACT,
+    AMOUNT,
     UNKNOWN,
+    amount,
+    amount_value,
     clean_note,
-    exact_sum,
     fold_label,
-    hours_value,
+    share_amount,
     strip_ws,
-    zero_if_null,
+    sum_amounts,
 )
 from loghours.plans.facts import ENGINEER, TESTER, clean_frame, load
 from loghours.plans.store import store
@@ -32,7 +33,7 @@ def _both_logs(tables: Tables) -> DataFrame:
     parts = []
     for spec in (TESTER, ENGINEER):
         def hours(of) -> Column:
-            return (F.col("hours") if of is spec else F.lit(None)).cast(EXACT).alias(f"{of.name}_hours")
+            return (amount("hours") if of is spec else F.lit(None).cast(AMOUNT)).alias(f"{of.name}_hours")
 
         parts.append(clean_frame(tables, spec).select(
             "task_details", F.to_date("work_date").alias("day"), hours(TESTER), hours(ENGINEER)))
@@ -49,14 +50,14 @@ def lot_hours(spark: SparkSession, base_dir: str) -> DataFrame:
         "*", F.regexp_extract(note, LOT, 1).alias("lot"), F.regexp_extract(note, LOT, 2).alias("wafer"))
 
     def totals() -> list[Column]:
-        return [F.sum("tester_hours").alias("tester_hours"), F.sum("engineer_hours").alias("engineer_hours")]
+        return [sum_amounts("tester_hours").alias("tester_hours"), sum_amounts("engineer_hours").alias("engineer_hours")]
 
     wafers = rows.groupBy("lot", "wafer").agg(*totals(), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     lots = wafers.groupBy("lot").agg(*totals(), F.count(F.nullif("wafer", F.lit(""))).alias("wafers"),
                                      F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
     return lots.select(
         F.coalesce(F.nullif("lot", F.lit("")), F.lit(UNKNOWN)).alias("lot"),
-        *[hours_value(zero_if_null(F.col(c))).alias(c) for c in ("tester_hours", "engineer_hours")],
+        *[amount_value(F.col(c)).alias(c) for c in ("tester_hours", "engineer_hours")],
         "wafers", "first_day", "last_day").orderBy("lot")
 
 
@@ -71,7 +72,7 @@ def task_kinds(spark: SparkSession, base_dir: str, min_share: float = 0.005) ->
     """
     wording = F.regexp_replace(F.regexp_replace(fold_label(clean_note("task_details")), _LOT_PREFIX, ""), "[0-9]+", "#")
     wordings = _both_logs(load(spark, base_dir)).groupBy(F.nullif(wording, F.lit("")).alias("wording")).agg(
-        *[zero_if_null(exact_sum(c)).alias(c) for c in ("tester_hours", "engineer_hours")],
+        *[sum_amounts(c).alias(c) for c in ("tester_hours", "engineer_hours")],
         F.count(F.lit(1)).alias("entries"))
     wordings = store(spark, wordings, "task_wordings")
     noted = wordings.where(F.col("wording").isNotNull())
@@ -86,7 +87,7 @@ def task_kinds(spark: SparkSession, base_dir: str, min_share: float = 0.005) ->
              .when(F.size(named) == 0, F.array(F.lit(OTHER))).otherwise(named))
     shares = wordings.withColumn("found", found).select(
         F.explode("found").alias("kind"), "entries",
-        *[(F.col(c) / F.size("found")).cast(EXACT).alias(c) for c in ("tester_hours", "engineer_hours")])
+        *[share_amount(F.col(c), F.size("found")).alias(c) for c in ("tester_hours", "engineer_hours")])
     return shares.groupBy("kind").agg(
-        *[hours_value(F.sum(c)).alias(c) for c in ("tester_hours", "engineer_hours")],
+        *[amount_value(sum_amounts(c)).alias(c) for c in ("tester_hours", "engineer_hours")],
         F.sum("entries").alias("entries")).orderBy(F.col("tester_hours").desc(), "kind")

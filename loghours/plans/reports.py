@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loghours.functions import amount_value, sum_hours
 from loghours.operators import kpi as kpi_ops
 from loghours.operators import teams as team_ops
 from loghours.operators.summarize import summarize_hours
@@ -108,13 +109,11 @@ def chart_series(spark: SparkSession, base_dir: str, testers: Sequence[str] | No
     report rows, with the report hours or null where the pair has no row."""
     tables = load(spark, base_dir)
     facts = facts_frame(tables, TESTER, dims=["tester"], team=False)
-    from loghours.functions import EXACT, round_hours
-
-    sums = facts.groupBy("month", "tester").agg(F.sum(F.col("hours").cast(EXACT)).alias("s"))
+    sums = facts.groupBy("month", "tester").agg(amount_value(sum_hours()).alias("hours"))
     if testers is not None:
         sums = sums.where(F.col("tester").isin(list(testers)))
     # Stored, so that the grid takes no further pass over the log.
-    sums = store(spark, sums.select("month", "tester", round_hours(F.col("s")).cast("double").alias("hours")), "chart_sums")
+    sums = store(spark, sums, "chart_sums")
     # Grid: months x testers of the kept rows. Both sides are distinct label lists of a
     # report (bounded by months and machine labels), so the pair grid is a report grid.
     month_list = sums.select("month").distinct()

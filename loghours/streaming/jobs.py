@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loghours.functions import EXACT, round_hours
+from loghours.functions import AMOUNT, amount, amount_value, sum_amounts, sum_hours
 from loghours.operators import kpi as kpi_ops
 from loghours.operators.allocate import allocate
 from loghours.operators.clean import SHEET_ROW_KEY, clean_rows, reject_reason
@@ -116,7 +116,7 @@ def tester_month_hours_stream(rows: DataFrame) -> DataFrame:
     """Exact hour sums per (month, tester) of cleaned, de-duplicated, allocated rows."""
     clean = distinct_rows_stream(clean_rows(rows, TESTER))
     facts = allocate(clean, ["tester"])
-    return facts.groupBy("month", "tester").agg(F.sum(F.col("hours").cast(EXACT)).alias("s"))
+    return facts.groupBy("month", "tester").agg(sum_hours().alias("s"))
 
 
 def run_tester_month_hours(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> None:
@@ -126,10 +126,9 @@ def run_tester_month_hours(spark: SparkSession, source_dir: str, sink_dir: str,
 
 
 def read_tester_month_hours(spark: SparkSession, sink_dir: str) -> DataFrame:
-    schema = T.StructType([T.StructField("month", T.StringType()), T.StructField("tester", T.StringType()),
-                           T.StructField("s", T.DecimalType(38, 14))])
+    schema = T.StructType.fromDDL(f"month string, tester string, s {AMOUNT}")
     latest = UpsertSink(sink_dir, MONTH_TESTER_KEYS).read(spark, schema)
-    return latest.select("month", "tester", round_hours(F.col("s")).cast("double").alias("hours")).orderBy(
+    return latest.select("month", "tester", amount_value(F.col("s")).alias("hours")).orderBy(
         "month", "tester")
 
 
@@ -138,7 +137,7 @@ def read_tester_month_hours(spark: SparkSession, sink_dir: str) -> DataFrame:
 def _tagged_requestor_facts(rows: DataFrame, spec: LogSpec, tag: str) -> DataFrame:
     clean = distinct_rows_stream(clean_rows(rows, spec))
     facts = allocate(clean.select("file_id", "row_seq", "month", "requestor", "hours"), ["requestor"])
-    return facts.select("month", "requestor", F.lit(tag).alias("log"), F.col("hours").cast(EXACT).alias("hours"))
+    return facts.select("month", "requestor", F.lit(tag).alias("log"), amount("hours").alias("hours"))
 
 
 def team_month_totals_stream(tester_rows: DataFrame, engineer_rows: DataFrame, roster: DataFrame) -> DataFrame:
@@ -148,8 +147,8 @@ def team_month_totals_stream(tester_rows: DataFrame, engineer_rows: DataFrame, r
     with_team = both.join(team_lookup(roster), "requestor", "left").withColumn(
         "team", F.coalesce(F.col("__team"), F.lit(UNASSIGNED)))
     return with_team.groupBy("month", "team").agg(
-        F.sum(F.when(F.col("log") == "t", F.col("hours"))).alias("t"),
-        F.sum(F.when(F.col("log") == "e", F.col("hours"))).alias("e"))
+        sum_amounts(F.when(F.col("log") == "t", F.col("hours"))).alias("t"),
+        sum_amounts(F.when(F.col("log") == "e", F.col("hours"))).alias("e"))
 
 
 def run_team_month_totals(spark: SparkSession, tester_dir: str, engineer_dir: str, roster: DataFrame,
@@ -162,14 +161,12 @@ def run_team_month_totals(spark: SparkSession, tester_dir: str, engineer_dir: st
 
 
 def read_team_month_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    schema = T.StructType([T.StructField("month", T.StringType()), T.StructField("team", T.StringType()),
-                           T.StructField("t", T.DecimalType(38, 14)), T.StructField("e", T.DecimalType(38, 14))])
+    schema = T.StructType.fromDDL(f"month string, team string, t {AMOUNT}, e {AMOUNT}")
     latest = UpsertSink(sink_dir, ["month", "team"]).read(spark, schema)
-    zero = F.lit(0).cast(EXACT)
     return latest.select(
         "month", "team",
-        round_hours(F.coalesce("t", zero)).cast("double").alias("tester_hours"),
-        round_hours(F.coalesce("e", zero)).cast("double").alias("engineer_hours"),
+        amount_value(F.col("t")).alias("tester_hours"),
+        amount_value(F.col("e")).alias("engineer_hours"),
     ).orderBy("month", "team")
 
 
@@ -231,10 +228,10 @@ def read_file_quality_alerts(spark: SparkSession, sink_dir: str, threshold: floa
 def kpi_parts_stream(tester_rows: DataFrame, engineer_rows: DataFrame) -> DataFrame:
     """Exact sums per (log, month, tester): tester facts per machine, engineering per month."""
     t = allocate(distinct_rows_stream(clean_rows(tester_rows, TESTER)), ["tester"]).select(
-        F.lit("t").alias("log"), "month", "tester", F.col("hours").cast(EXACT).alias("hours"))
+        F.lit("t").alias("log"), "month", "tester", amount("hours").alias("hours"))
     e = distinct_rows_stream(clean_rows(engineer_rows, ENGINEER)).select(
-        F.lit("e").alias("log"), "month", F.lit("").alias("tester"), F.col("hours").cast(EXACT).alias("hours"))
-    return t.unionByName(e).groupBy("log", "month", "tester").agg(F.sum("hours").alias("s"))
+        F.lit("e").alias("log"), "month", F.lit("").alias("tester"), amount("hours").alias("hours"))
+    return t.unionByName(e).groupBy("log", "month", "tester").agg(sum_amounts("hours").alias("s"))
 
 
 def run_kpi_summary(spark: SparkSession, tester_dir: str, engineer_dir: str, sink_dir: str,
@@ -248,8 +245,7 @@ def run_kpi_summary(spark: SparkSession, tester_dir: str, engineer_dir: str, sin
 def read_kpi_summary(spark: SparkSession, sink_dir: str, tester_count: int = 10,
                      utilization: float = kpi_ops.DEFAULT_UTILIZATION) -> DataFrame:
     """The KPI row over every month seen in either log, from the current sums."""
-    schema = T.StructType([T.StructField("log", T.StringType()), T.StructField("month", T.StringType()),
-                           T.StructField("tester", T.StringType()), T.StructField("s", T.DecimalType(38, 14))])
+    schema = T.StructType.fromDDL(f"log string, month string, tester string, s {AMOUNT}")
     parts = UpsertSink(sink_dir, ["log", "month", "tester"]).read(spark, schema)
     tester = parts.where(F.col("log") == "t").select("month", "tester", F.col("s").alias("hours"))
     engineer = parts.where(F.col("log") == "e").select("month", F.col("s").alias("hours"))

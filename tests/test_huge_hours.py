@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import write_small_tables
-from loghours.plans import analytics, reports
+from loghours.plans import advanced, analytics, charts, notes, reports
 
 # Made up for the test: absurd hours beside ordinary ones.
 ROWS = [
@@ -43,3 +43,20 @@ def test_kpi_and_subtotals(spark, folder):
     parts = {r["tester"]: tuple(r)[2:] for r in analytics.team_subtotals(spark, folder).collect()}
     assert parts["T1"] == (1e25, 1e25, 2.5, 0.0)
     assert parts["T4"] == (3.33, 0.0, 3.33, 0.0)
+
+
+def test_rankings_shares_and_running_sums(spark, folder):
+    ranking = [(r["tester"], r["hours"]) for r in analytics.tester_ranking(spark, folder).collect()]
+    assert ranking == [("T2", 5e299), ("T3", 5e299), ("T1", 1e25), ("T4", 3.33), ("T5", 3.33), ("T6", 3.33), ("T7", 0.12)]
+    mix = {(r["tester"], r["temperature"]): r["share"] for r in analytics.temperature_mix_by_tester(spark, folder).collect()}
+    assert mix["T2", "85"] == mix["T4", "-40"] == 1.0
+    assert [r["cumulative_hours"] for r in analytics.month_revision_history(spark, folder).collect()] == [1e300]
+    assert {r["tester"] for r in advanced.approx_top_testers_by_month(spark, folder).collect()} == {"T2", "T3"}
+
+
+@pytest.mark.parametrize("query,column", [
+    (analytics.requestor_month_hours, "tester_hours"), (analytics.hours_by_task_note, "hours"),
+    (analytics.late_entry_share_by_month, "hours"), (advanced.latest_version_month_tester_hours, "hours"),
+    (charts.dashboard_chart_series, "hours"), (notes.lot_hours, "tester_hours"), (notes.task_kinds, "tester_hours")])
+def test_queries_report_the_huge_cell(spark, folder, query, column):
+    assert max(r[column] or 0 for r in query(spark, folder).collect()) in (1e300, 5e299)
