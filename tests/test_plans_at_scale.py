@@ -1,9 +1,13 @@
 """Plans that stay cheap on large logs: what a step compares, gathers or reads more than once."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from loghours.operators.clean import clean_log
-from loghours.plans.facts import TESTER, load
+from loghours.operators.summarize import FILES_PER_PIECE, summarize_hours
+from loghours.plans.facts import TESTER, load, with_seen
 
 
 @pytest.fixture
@@ -18,3 +22,16 @@ def plan(capsys):
 def test_copies_are_compared_only_after_rows_are_dealt_out(spark, small_dir, plan):
     above, _, below = plan(clean_log(load(spark, small_dir).tester, TESTER)).partition("Exchange")
     assert "Aggregate" in above and "Aggregate" not in below
+
+
+def test_a_long_task_text_is_put_together_from_pieces(spark, plan):
+    n = 3 * FILES_PER_PIECE
+    files = spark.createDataFrame([(f, dt.datetime(2024, 1, 1) + dt.timedelta(days=n - f)) for f in range(n)],
+                                  "file_id bigint, modified_at timestamp_ntz")
+    rows = spark.createDataFrame([(f, r, "Ana", "CSO", 1.0, f"note {f}.{r}") for f in range(n) for r in (7, 5)],
+                                 "file_id bigint, row_seq bigint, requestor string, team string, hours double, task_details string")
+    report = summarize_hours(with_seen(rows, files), ["requestor"], breakdown=False)
+    # First by note, then by a span of files.
+    assert len(re.findall(r"hashpartitioning\(requestor#\d+, team#\d+, \w+#", plan(report))) == 2
+    details = report.first()["task_details"].split("\n")
+    assert details[1:] == [f"  • note {f}.{r}" for f in reversed(range(n)) for r in (5, 7)]
