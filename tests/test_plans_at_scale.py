@@ -8,6 +8,9 @@ import pytest
 from loghours.operators.clean import clean_log
 from loghours.operators.summarize import FILES_PER_PIECE, summarize_hours
 from loghours.plans.facts import TESTER, load, with_seen
+from loghours.sources.parts import log_by_file
+from loghours.sources.tables import LOGS
+from loghours.streaming import uploads
 
 
 @pytest.fixture
@@ -35,3 +38,9 @@ def test_a_long_task_text_is_put_together_from_pieces(spark, plan):
     assert len(re.findall(r"hashpartitioning\(requestor#\d+, team#\d+, \w+#", plan(report))) == 2
     details = report.first()["task_details"].split("\n")
     assert details[1:] == [f"  • note {f}.{r}" for f in reversed(range(n)) for r in (5, 7)]
+
+
+def test_sums_of_uploads_clean_each_log_once(spark, small_dir, tmp_path, plan):
+    for spec in LOGS.values():
+        log_by_file(str(tmp_path), spec).replace(load(spark, small_dir).log(spec))
+    assert plan(uploads.sums_of(spark, str(tmp_path))([1, 2])).count("FileScan") == len(LOGS)
