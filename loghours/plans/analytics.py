@@ -161,11 +161,11 @@ def engineer_monthly_load(spark: SparkSession, base_dir: str, months=None) -> Da
 
 def overbooked_tester_days(spark: SparkSession, base_dir: str, limit: float = 24.0, months=None) -> DataFrame:
     """Machine-days with more hours logged than `limit` (a day holds 24)."""
-    facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], months=months, team=False)
+    facts = facts_frame(load(spark, base_dir), TESTER, dims=["tester"], months=months, team=False, first="first")
     agg = (
         facts.where(F.col("tester") != UNKNOWN)
         .groupBy(F.to_date("work_date").alias("day"), "tester")
-        .agg(sum_hours().alias("s"), F.countDistinct("file_id", "row_seq").alias("entries"))
+        .agg(sum_hours().alias("s"), F.count_if("first").alias("entries"))
     )
     return agg.where(amount_to6(F.col("s")) > F.lit(limit)).select(
         "day", "tester", amount_value(F.col("s")).alias("hours"), F.col("entries").cast("bigint")

@@ -7,6 +7,7 @@ import pytest
 
 from loghours.operators.clean import clean_log
 from loghours.operators.summarize import FILES_PER_PIECE, summarize_hours
+from loghours.plans import analytics
 from loghours.plans.facts import TESTER, load, with_seen
 from loghours.sources.parts import log_by_file
 from loghours.sources.tables import LOGS
@@ -44,3 +45,11 @@ def test_sums_of_uploads_clean_each_log_once(spark, small_dir, tmp_path, plan):
     for spec in LOGS.values():
         log_by_file(str(tmp_path), spec).replace(load(spark, small_dir).log(spec))
     assert plan(uploads.sums_of(spark, str(tmp_path))([1, 2])).count("FileScan") == len(LOGS)
+
+
+def test_entries_are_counted_without_comparing_them(spark, small_dir, plan):
+    days = analytics.overbooked_tester_days(spark, small_dir, limit=5.0)
+    assert "distinct" not in plan(days)
+    # The entry of 2024-01-31 names T2 twice and counts once.
+    assert {(str(r.day), r.tester): (r.hours, r.entries) for r in days.collect()} == {
+        ("2024-01-05", "T1"): (6.0, 1), ("2024-01-05", "T2"): (6.0, 1), ("2024-01-20", "T1"): (20.0, 2), ("2024-01-31", "T2"): (6.0, 1)}
