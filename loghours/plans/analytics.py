@@ -224,10 +224,9 @@ def repeated_entries_across_files(spark: SparkSession, base_dir: str) -> DataFra
     rows = distinct_sheet_rows(load(spark, base_dir).tester)
     cells = list(TESTER.cells)
     agg = rows.groupBy(*cells).agg(
-        F.countDistinct("file_id").alias("n_files"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.array_sort(F.collect_set("file_id")).alias("file_ids"),
-    )
+        F.sort_array(F.collect_set("file_id")).alias("file_ids"),
+    ).withColumn("n_files", F.size("file_ids"))
     return agg.where(F.col("n_files") >= 2).select(
         *cells, F.col("n_files").cast("bigint"), F.col("n_rows").cast("bigint"), "file_ids")
 

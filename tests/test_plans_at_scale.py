@@ -53,3 +53,9 @@ def test_entries_are_counted_without_comparing_them(spark, small_dir, plan):
     # The entry of 2024-01-31 names T2 twice and counts once.
     assert {(str(r.day), r.tester): (r.hours, r.entries) for r in days.collect()} == {
         ("2024-01-05", "T1"): (6.0, 1), ("2024-01-05", "T2"): (6.0, 1), ("2024-01-20", "T1"): (20.0, 2), ("2024-01-31", "T2"): (6.0, 1)}
+
+
+def test_files_of_a_repeated_entry_are_gathered_once(spark, small_dir, plan):
+    repeated = analytics.repeated_entries_across_files(spark, small_dir)
+    assert "distinct" not in plan(repeated)
+    assert [(r.task_details, r.n_files, r.n_rows, r.file_ids) for r in repeated.collect()] == [("Burn-in", 2, 2, [1, 2])]
