@@ -115,8 +115,9 @@ def unassigned_requestor_hours(spark: SparkSession, base_dir: str, months=None)
 def requestor_label_variants(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
     """Requestor tokens that differ only by case or white space from another token."""
     both = _side_by_side(load(spark, base_dir), ["requestor"], months, team=True)
-    per_token = both.groupBy("requestor").agg(
-        F.first("team").alias("team"), _log_sum("t").alias("t"), _log_sum("e").alias("e"))
+    # A requestor has one team.
+    per_token = both.groupBy("requestor", "team").agg(
+        _log_sum("t").alias("t"), _log_sum("e").alias("e"))
     per_token = per_token.withColumn("folded", fold_label("requestor"))
     w = Window.partitionBy("folded")
     variants = per_token.withColumn("n", F.count(F.lit(1)).over(w)).where(F.col("n") >= 2)

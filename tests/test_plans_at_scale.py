@@ -59,3 +59,7 @@ def test_files_of_a_repeated_entry_are_gathered_once(spark, small_dir, plan):
     repeated = analytics.repeated_entries_across_files(spark, small_dir)
     assert "distinct" not in plan(repeated)
     assert [(r.task_details, r.n_files, r.n_rows, r.file_ids) for r in repeated.collect()] == [("Burn-in", 2, 2, [1, 2])]
+
+
+def test_the_team_of_a_requestor_is_part_of_its_group(spark, small_dir, plan):
+    assert "first(team" not in plan(analytics.requestor_label_variants(spark, small_dir))
