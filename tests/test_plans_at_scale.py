@@ -8,6 +8,7 @@ import pytest
 from loghours.operators.clean import clean_log
 from loghours.operators.summarize import FILES_PER_PIECE, summarize_hours
 from loghours.plans import analytics
+from loghours.plans.exports import with_positions
 from loghours.plans.facts import TESTER, load, with_seen
 from loghours.sources.parts import log_by_file
 from loghours.sources.tables import LOGS
@@ -63,3 +64,15 @@ def test_files_of_a_repeated_entry_are_gathered_once(spark, small_dir, plan):
 
 def test_the_team_of_a_requestor_is_part_of_its_group(spark, small_dir, plan):
     assert "first(team" not in plan(analytics.requestor_label_variants(spark, small_dir))
+
+
+def test_long_rows_are_not_shuffled_to_learn_their_places(spark, plan):
+    rows = spark.createDataFrame([(c, "text") for c in "cab"], "a string, b string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all were long
+    try:
+        placed = with_positions(rows, ["a"])
+        assert "SortMergeJoin" not in plan(placed)
+        assert sorted(placed.collect()) == [(1, "a", "text"), (2, "b", "text"), (3, "c", "text")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
