@@ -2,12 +2,13 @@
 
 import datetime as dt
 import re
+from threading import Barrier
 
 import pytest
 
 from loghours.operators.clean import clean_log
 from loghours.operators.summarize import FILES_PER_PIECE, summarize_hours
-from loghours.plans import analytics
+from loghours.plans import analytics, exports
 from loghours.plans.exports import with_positions
 from loghours.plans.facts import TESTER, load, with_seen
 from loghours.sources.parts import log_by_file
@@ -76,3 +77,17 @@ def test_long_rows_are_not_shuffled_to_learn_their_places(spark, plan):
         assert sorted(placed.collect()) == [(1, "a", "text"), (2, "b", "text"), (3, "c", "text")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_two_reports_are_written_at_a_time(spark, small_dir, tmp_path, monkeypatch):
+    both, write = Barrier(2), exports.write_table
+
+    def meet(df, path):
+        if path.endswith(("/kpi_summary", "/tester_hours_by_team")):
+            both.wait(timeout=60)
+        return write(df, path)
+
+    monkeypatch.setattr(exports, "write_table", meet)
+    written = exports.refresh_hours_reports(spark, small_dir, output=str(tmp_path)).collect()
+    assert [r.name for r in written] == ["kpi_summary", *(name for name, *_ in exports.REPORTS)]
+    assert all(spark.read.parquet(r.path).count() == r.rows > 0 for r in written)
