@@ -8,7 +8,7 @@ import pytest
 
 from loghours.operators.clean import clean_log
 from loghours.operators.summarize import FILES_PER_PIECE, summarize_hours
-from loghours.plans import analytics, exports
+from loghours.plans import analytics, exports, reports
 from loghours.plans.exports import with_positions
 from loghours.plans.facts import TESTER, load, with_seen
 from loghours.sources.parts import log_by_file
@@ -30,6 +30,15 @@ def test_copies_are_compared_only_after_rows_are_dealt_out(spark, small_dir, pla
     assert "Aggregate" in above and "Aggregate" not in below
 
 
+def test_a_date_is_read_without_taking_it_apart(spark, small_dir, plan):
+    assert "split(" not in plan(clean_log(load(spark, small_dir).tester, TESTER))
+
+
+def test_notes_are_trimmed_before_they_are_gathered(spark, small_dir, plan):
+    gathering = [step for step in plan(reports.tester_hours_by_requestor(spark, small_dir)).splitlines() if "collect_list" in step]
+    assert gathering and not any("trim" in step for step in gathering)
+
+
 def test_a_long_task_text_is_put_together_from_pieces(spark, plan):
     n = 3 * FILES_PER_PIECE
     files = spark.createDataFrame([(f, dt.datetime(2024, 1, 1) + dt.timedelta(days=n - f)) for f in range(n)],
