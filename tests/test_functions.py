@@ -57,7 +57,7 @@ def test_parse_hours(spark, cell, expected):
     ("T1 T2", ["T1 T2"]), ("Cy-Lin", ["Cy-Lin"]), ("A、B", ["A、B"]), ("A，B", ["A，B"]),
     ("\tT1 ", ["T1"]), ("　T1", ["T1"]),
     (" /;, ", ["Unknown"]), ("", ["Unknown"]), (None, ["Unknown"]),
-    ("a;\r\nb", ["a", "b"]),
+    ("a;\r\nb", ["a", "b"]), (";a  b , c　/ /　$1\\ ", ["a  b", "c", "$1\\"]),
 ])
 def test_split_labels(spark, cell, expected):
     assert one(spark, split_labels, cell) == expected

@@ -5,7 +5,9 @@ import re
 from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
+from loghours.operators.allocate import allocate
 from loghours.operators.clean import clean_log
 from loghours.operators.summarize import FILES_PER_PIECE, summarize_hours
 from loghours.plans import analytics, exports, reports
@@ -34,6 +36,10 @@ def test_a_date_is_read_without_taking_it_apart(spark, small_dir, plan):
     assert "split(" not in plan(clean_log(load(spark, small_dir).tester, TESTER))
 
 
+def test_labels_are_split_by_compiled_steps(spark, small_dir, plan):
+    assert "lambdafunction" not in plan(allocate(load(spark, small_dir).tester.drop("hours").withColumn("hours", F.lit(1.0)), TESTER.dims))
+
+
 def test_notes_are_trimmed_before_they_are_gathered(spark, small_dir, plan):
     gathering = [step for step in plan(reports.tester_hours_by_requestor(spark, small_dir)).splitlines() if "collect_list" in step]
     assert gathering and not any("trim" in step for step in gathering)
