@@ -140,13 +140,17 @@ def entry_hours_anomalies(spark: SparkSession, base_dir: str, threshold: float =
     entries = store(spark, clean_frame(load(spark, base_dir), TESTER), "entries_to_judge")
 
     def tokens(column: str) -> Column:
-        known = F.filter(F.array_distinct(split_labels(column)), lambda x: x != UNKNOWN)
-        return F.transform(known, lambda x: F.struct(F.lit(column).alias("context"), x.alias("key")))
+        return F.array_except(split_labels(column), F.array(F.lit(UNKNOWN)))
 
     # Notes can be kilobytes long, so their digests are grouped and joined.
-    task = F.array(F.struct(F.lit("task").alias("context"), F.coalesce(F.md5(clean_note("task_details")), F.lit("")).alias("key")))
-    seen = entries.select("file_id", "row_seq", "hours", F.explode(
-        F.concat(tokens("tester"), tokens("requestor"), task)).alias("c")).select("file_id", "row_seq", "hours", "c.*")
+    task = F.array(F.coalesce(F.md5(clean_note("task_details")), F.lit("")))
+    keys = entries.select("file_id", "row_seq", "hours", tokens("tester").alias("t"), tokens("requestor").alias("r"), task.alias("n"))
+    # There is always a task, so the outer form gives the same rows; the plain one would work out
+    # all keys once more, to look for entries without any.
+    seen = keys.select("file_id", "row_seq", "hours", F.size("t").alias("t"), F.size("r").alias("r"),
+                       F.posexplode_outer(F.concat("t", "r", "n")).alias("place", "key"))
+    context = F.when(F.col("place") < F.col("t"), "tester").when(F.col("place") < F.col("t") + F.col("r"), "requestor").otherwise("task")
+    seen = seen.select("file_id", "row_seq", "hours", context.alias("context"), "key")
 
     quartiles = F.percentile_approx("hours", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     usual = seen.groupBy("context", "key").agg(quartiles.alias("q"), F.count(F.lit(1)).alias("n")).withColumn(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loghours.operators.allocate import allocate
 from loghours.operators.clean import clean_log
 from loghours.operators.summarize import FILES_PER_PIECE, summarize_hours
-from loghours.plans import analytics, exports, reports
+from loghours.plans import advanced, analytics, exports, reports
 from loghours.plans.exports import with_positions
 from loghours.plans.facts import TESTER, load, with_seen
 from loghours.sources.parts import log_by_file
@@ -40,6 +40,11 @@ def test_labels_are_split_by_compiled_steps(spark, small_dir, plan):
     assert "lambdafunction" not in plan(allocate(load(spark, small_dir).tester.drop("hours").withColumn("hours", F.lit(1.0)), TESTER.dims))
 
 
+def test_keys_of_an_entry_are_worked_out_once(spark, small_dir, plan):
+    text = plan(advanced.entry_hours_anomalies(spark, small_dir))
+    assert "lambdafunction" not in text and not re.search(r"Filter .*md5", text)
+
+
 def test_notes_are_trimmed_before_they_are_gathered(spark, small_dir, plan):
     gathering = [step for step in plan(reports.tester_hours_by_requestor(spark, small_dir)).splitlines() if "collect_list" in step]
     assert gathering and not any("trim" in step for step in gathering)
